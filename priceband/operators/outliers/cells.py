@@ -1,0 +1,133 @@
+"""Geometry for neighbour searches: cells of equal row count, and the search within one cell."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+
+from priceband.operators.arrays import squared_distances
+
+# Radii are stretched by this factor, so that rounding can never hide a neighbour.
+_SLACK = 1 + 1e-9
+_QUERIES_AT_ONCE = 48
+
+
+@dataclass(frozen=True)
+class Cells:
+    """A k-d partition of space into ``2 ** depth`` boxes, with nodes in heap order from 1.
+
+    Points on a cut are divided by the next axis, so a popular price cannot unbalance the cells.
+    """
+
+    depth: int
+    axes: np.ndarray
+    cuts: np.ndarray
+    tie_cuts: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, depth: int) -> "Cells":
+        """Halve a random sample ``depth`` times, each time along the axis of greatest spread."""
+        depth = min(depth, max(len(sample), 1).bit_length() - 1)
+        axes, cuts, tie_cuts = np.zeros(1 << depth, np.int64), *np.zeros((2, 1 << depth))
+        groups = sample[None, : len(sample) >> depth << depth]
+        for level in range(depth):
+            count, size, dimensions = groups.shape
+            each, nodes = np.arange(count), slice(1 << level, 2 << level)
+            axis = groups.std(axis=1).argmax(axis=1)
+            along, across = groups[each, :, axis], groups[each, :, (axis + 1) % dimensions]
+            order = np.lexsort((across, along))
+            middle = order[:, size // 2]
+            axes[nodes], cuts[nodes], tie_cuts[nodes] = axis, along[each, middle], across[each, middle]
+            groups = groups[each[:, None], order].reshape(2 * count, size // 2, dimensions)
+        return cls(depth, axes, cuts, tie_cuts)
+
+    def locate(self, points: np.ndarray) -> np.ndarray:
+        """The cell of each point."""
+        each, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        for _ in range(self.depth):
+            axis, cut = self.axes[node], self.cuts[node]
+            along, across = points[each, axis], points[each, (axis + 1) % points.shape[1]]
+            node = 2 * node + ((along > cut) | ((along == cut) & (across >= self.tie_cuts[node])))
+        return node - (1 << self.depth)
+
+    def reached(self, points: np.ndarray, squared_radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a point's index and a cell whose box touches the ball around that point."""
+        index, node = np.arange(len(points)), np.ones(len(points), np.int64)
+        gaps = np.zeros(points.shape)
+        for _ in range(self.depth):
+            axis = self.axes[node]
+            offset = points[index, axis] - self.cuts[node]
+            near = 2 * node + (offset > 0)
+            far_gaps = gaps.copy()
+            far_gaps[np.arange(len(node)), axis] = offset**2
+            crosses = far_gaps.sum(axis=1) <= squared_radii[index] * _SLACK
+            index = np.concatenate([index, index[crosses]])
+            node = np.concatenate([near, near[crosses] ^ 1])
+            gaps = np.concatenate([gaps, far_gaps[crosses]])
+        return index, node - (1 << self.depth)
+
+
+def squared_radius_bounds(points: np.ndarray, k: int) -> np.ndarray:
+    """For each point, a cheap upper bound on the squared distance to its ``k``-th neighbour.
+
+    The points are cut into small boxes; a box with more than ``k`` points bounds the distance for
+    each of them by its farthest corner.
+    """
+    boxes = Cells.fit(points, max(len(points) // (k + 1), 1).bit_length() - 1)
+    box, bounds = boxes.locate(points), np.full(len(points), np.inf)
+    for _ in range(boxes.depth + 1):
+        low = np.full((1 << boxes.depth, points.shape[1]), np.inf)
+        high = -low
+        np.minimum.at(low, box, points)
+        np.maximum.at(high, box, points)
+        corners = (np.maximum(points - low[box], high[box] - points) ** 2).sum(axis=1)
+        bounds = np.where(np.bincount(box)[box] > k, np.minimum(bounds, corners), bounds)
+        if np.isfinite(bounds).all():
+            break
+        box >>= 1
+    return bounds
+
+
+def nearest(
+    queries: np.ndarray, points: np.ndarray, k: int, own_index: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The ``k`` nearest points of every query, the earlier point on ties.
+
+    Yields, for a few queries at a time, their indexes, their neighbours' indexes and the squared
+    distances. ``own_index`` says which point each query is, so that it does not find itself.
+
+    The queries are halved again and again. Each half keeps only the points that the triangle
+    inequality leaves within reach of it.
+    """
+    pending = [(np.arange(len(queries)), np.arange(len(points)))] if len(queries) and k else []
+    while pending:
+        group, candidates = pending.pop()
+        located = queries[group]
+        low, high = located.min(axis=0), located.max(axis=0)
+        if len(candidates) > k + 1:
+            centre = (low / 2 + high / 2)[None]
+            from_centre = np.sqrt(squared_distances(centre, points.take(candidates, axis=0))[0])
+            extent = np.sqrt(squared_distances(centre, located).max())
+            reach = np.partition(from_centre, k)[k] + 2 * extent
+            candidates = candidates[from_centre <= reach * _SLACK]
+        few = len(group) <= _QUERIES_AT_ONCE and len(group) * len(candidates) <= 1 << 16
+        if not few and len(group) > 1:
+            ordered = group[located[:, (high - low).argmax()].argsort()]
+            half = len(group) // 2
+            pending += [(ordered[:half], candidates), (ordered[half:], candidates)]
+            continue
+        squares = squared_distances(located, np.asfortranarray(points.take(candidates, axis=0)))
+        if own_index is not None:
+            squares[np.arange(len(group)), candidates.searchsorted(own_index[group])] = np.nan
+        chosen = np.flatnonzero(_least(squares, k)).reshape(-1, k)
+        yield group, candidates[chosen % len(candidates)], squares.take(chosen)
+
+
+def _least(values: np.ndarray, k: int) -> np.ndarray:
+    """A mask of the ``k`` least values of each row, the leftmost on ties; never of a NaN."""
+    last = np.partition(values, k - 1, axis=1)[:, k - 1 : k]
+    mask = values <= last
+    if np.count_nonzero(mask) == k * len(values):
+        return mask
+    nearer, tied = values < last, values == last
+    return nearer | (tied & (tied.cumsum(axis=1) <= k - nearer.sum(axis=1, keepdims=True)))
