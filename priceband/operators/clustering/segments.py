@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.operators.clustering.kmeans import Clustering, best_clusterings, cluster_labels
-from priceband.operators.clustering.silhouette import mean_silhouette, sampled_silhouettes, silhouettes
+from priceband.operators.clustering.silhouette import (
+    mean_silhouette,
+    sampled_silhouettes,
+    silhouette_bounds,
+    silhouettes,
+)
 from priceband.operators.missing import fill_constant
 from priceband.operators.scaling import Scaler
 from priceband.schema import SEED
@@ -19,28 +24,30 @@ log = logging.getLogger(__name__)
 MEASURES = ("price_p05_mean", "price_p95_mean", "price_range_mean", "price_stability", "n_stores_mean")
 AXES = tuple(f"{measure}_z" for measure in MEASURES)
 
+# Bounds pay off only if they summarize at least this many points per cell.
+_MIN_POINTS_PER_CELL = 32
+
 
 @dataclass(frozen=True)
 class SegmentSettings:
-    """``exact_silhouette`` is quadratic in the products; turn it off beyond a few million."""
+    """The count with the greatest exact silhouette wins.
+
+    On large tables, ever finer ``silhouette_bounds`` at ``bound_depths`` usually prove the winner in
+    linear time. Counts that they cannot tell apart are scored exactly, which is quadratic in the
+    products, or without ``exact_silhouette`` by an estimate.
+    """
 
     counts: Sequence[int] = tuple(range(5, 15))
     search_starts: int = 10
     final_starts: int = 20
+    bound_depths: Sequence[int] = (11, 14, 17)
     exact_silhouette: bool = True
     seed: int = SEED
 
 
-@dataclass(frozen=True)
-class Candidate:
-    clustering: Clustering
-    silhouette: float
-
-
 def profile_points(profiles: DataFrame, *kept: str) -> DataFrame:
     """``product_id``, the ``kept`` columns and the standardized measures as ``AXES``."""
-    measures = fill_constant(profiles.select("product_id", *kept, *MEASURES), MEASURES, 0.0)
-    measures = materialize(measures)
+    measures = materialize(fill_constant(profiles.select("product_id", *kept, *MEASURES), MEASURES, 0.0))
     return Scaler.fit(measures, MEASURES).transform(measures).drop(*MEASURES)
 
 
@@ -49,51 +56,55 @@ def count_distinct_points(points: DataFrame, enough: int) -> int:
     return points.select(*AXES).distinct().limit(enough).count()
 
 
-def search_counts(points: DataFrame, settings: SegmentSettings = SegmentSettings()) -> list[Candidate]:
-    """The best clustering and its silhouette for each count below the number of distinct points."""
+def search_counts(points: DataFrame, settings: SegmentSettings = SegmentSettings()) -> list[Clustering]:
+    """The best clustering for each count below the number of distinct points, by rising count."""
     distinct = count_distinct_points(points, max(settings.counts) + 1)
-    counts = [k for k in settings.counts if k < distinct]
+    counts = sorted(k for k in settings.counts if k < distinct)
     if not counts:
         return []
-    best = best_clusterings(points, "product_id", AXES, counts, range(settings.search_starts), settings.seed)
-    return _with_silhouettes(points, list(best.values()), settings)
+    return best_clusterings(points, "product_id", AXES, counts, range(settings.search_starts), settings.seed)
 
 
-def best_candidate(candidates: Sequence[Candidate]) -> Candidate:
-    """The greatest silhouette wins, and the smaller count on ties."""
+def mean_silhouettes(points: DataFrame, clusterings: Sequence[Clustering], exact: bool = True) -> list[float]:
+    """The mean silhouette of each clustering. They share one computation of the distances."""
+    if not clusterings:
+        return []
+    labelled = points.withColumn("labels", cluster_labels(clusterings, AXES))
+    scores = (silhouettes if exact else sampled_silhouettes)(labelled, "product_id", AXES)
+    return [mean for _, mean in sorted(scores.groupBy("labeling").agg(mean_silhouette()).collect())]
+
+
+def best_separated(
+    points: DataFrame, candidates: Sequence[Clustering], settings: SegmentSettings = SegmentSettings()
+) -> Clustering:
+    """The candidate with the greatest mean silhouette, the first on ties."""
+    count = points.count()
+    for depth in settings.bound_depths:
+        if len(candidates) > 1 and count >= _MIN_POINTS_PER_CELL << depth:
+            labelled = materialize(points.select("product_id", *AXES, cluster_labels(candidates, AXES).alias("labels")))
+            bounds = silhouette_bounds(labelled, "product_id", AXES, depth)
+            assured = max(low for low, _ in bounds) - 1e-9
+            candidates = [candidate for candidate, (_, high) in zip(candidates, bounds) if high >= assured]
+    if len(candidates) == 1:
+        return candidates[0]
+    scores = mean_silhouettes(points, candidates, settings.exact_silhouette)
+    return candidates[scores.index(max(scores))]
+
+
+def fit_segments(points: DataFrame, settings: SegmentSettings = SegmentSettings()) -> Clustering:
+    """Choose the count, then keep the best of ``final_starts`` runs, the search's among them."""
+    candidates = search_counts(points, settings)
     if not candidates:
         raise ValueError("There are too few distinct product profiles to form segments.")
-    return max(candidates, key=lambda candidate: (candidate.silhouette, -candidate.clustering.k))
-
-
-def fit_segments(points: DataFrame, settings: SegmentSettings = SegmentSettings()) -> Candidate:
-    """Choose the count, then keep the best of ``final_starts`` runs, the search's among them."""
-    winner = best_candidate(search_counts(points, settings))
-    k = winner.clustering.k
+    winner = best_separated(points, candidates, settings)
+    log.info("Chose %d product clusters", winner.k)
     further = range(settings.search_starts, settings.final_starts)
-    if further:
-        rival = best_clusterings(points, "product_id", AXES, [k], further, settings.seed)[k]
-        if rival.inertia < winner.clustering.inertia * (1 - 1e-9):
-            (winner,) = _with_silhouettes(points, [rival], settings)
-    log.info("Chose %d product clusters, with silhouette %.3f", k, winner.silhouette)
-    return winner
+    rivals = best_clusterings(points, "product_id", AXES, [winner.k], further, settings.seed) if further else []
+    return min([winner, *rivals], key=lambda clustering: clustering.inertia)
 
 
 def assign_clusters(points: DataFrame, clustering: Clustering) -> DataFrame:
     """Add ``product_cluster`` and the point's ``squared_distance`` to that cluster's mean."""
     assigned = points.withColumn("product_cluster", cluster_labels([clustering], AXES)[0])
     mean = F.lit(clustering.means.tolist())[F.col("product_cluster")]
-    squared_distance = sum((F.col(axis) - mean[i]) ** 2 for i, axis in enumerate(AXES))
-    return assigned.withColumn("squared_distance", squared_distance)
-
-
-def _with_silhouettes(
-    points: DataFrame, clusterings: Sequence[Clustering], settings: SegmentSettings
-) -> list[Candidate]:
-    labelled = points.withColumn("labels", cluster_labels(clusterings, AXES))
-    if settings.exact_silhouette:
-        scores = silhouettes(labelled, "product_id", AXES)
-    else:
-        scores = sampled_silhouettes(materialize(labelled), "product_id", AXES, seed=settings.seed)
-    means = dict(scores.groupBy("labeling").agg(mean_silhouette()).collect())
-    return [Candidate(clustering, means[i]) for i, clustering in enumerate(clusterings)]
+    return assigned.withColumn("squared_distance", sum((F.col(axis) - mean[i]) ** 2 for i, axis in enumerate(AXES)))

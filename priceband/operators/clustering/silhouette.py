@@ -1,8 +1,8 @@
-"""Euclidean silhouettes (Rousseeuw, 1987), exact or estimated, for several labelings at once.
+"""Euclidean silhouettes (Rousseeuw, 1987), exact, bounded or estimated, for several labelings at once.
 
 Spark's own evaluator uses squared distances and gives other numbers. Plain distances cannot be
 summed from moments, so the exact score does quadratic arithmetic. It is done tile by tile inside
-tasks, and only sums per point and cluster leave them. The estimate takes linear time.
+tasks, and only sums per point and cluster leave them. The bounds and the estimate take linear time.
 
 Points have a unique ``key``, centred ``columns``, and ``labels``: their cluster in each labeling.
 """
@@ -11,14 +11,17 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.functions.draws import uniform
 from priceband.operators.arrays import squared_distances, to_matrix
+from priceband.operators.cells import Cells
 from priceband.operators.clustering.kmeans import coreset_chance, squared_norm
 from priceband.operators.joins import Lookup
+from priceband.operators.sampling import sample_matrix
 from priceband.schema import SEED
 from priceband.storage import materialize
 
@@ -38,6 +41,39 @@ def silhouettes(
     return _score(everyone, everyone, key, columns, tile)
 
 
+def silhouette_bounds(
+    points: DataFrame, key: str, columns: Sequence[str], depth: int
+) -> list[tuple[float, float]]:
+    """For each labeling of stored points, a range that certainly holds its exact mean silhouette.
+
+    The partners are summarized by the mean and the spread of those with equal labels in each of
+    ``2 ** depth`` cells. By Jensen's inequality, a point's mean distance to such a group lies between
+    its distance ``d`` to the group's mean and ``sqrt(d ** 2 + spread ** 2)``, which is the distance
+    with the spread as one more axis. More cells give a narrower range.
+    """
+    sample = sample_matrix(points, columns, points.count(), 8 << depth, "summary cells", key=key)
+    cells = Cells.fit(sample, depth)
+
+    @F.pandas_udf("bigint")
+    def cell(located: pd.DataFrame) -> pd.Series:
+        return pd.Series(cells.locate(located.to_numpy()))
+
+    groups = points.groupBy(cell(F.struct(*columns)).alias("cell"), "labels").agg(
+        F.min(key).alias(key),
+        F.count("*").cast("double").alias("weight"),
+        F.sqrt(sum(F.var_pop(column) for column in columns)).alias("spread"),
+        *(F.avg(column).alias(column) for column in columns),
+    )
+    groups = materialize(groups)
+    scored = points.select(key, *columns, "labels", F.lit(1.0).alias("weight"), F.lit(0.0).alias("spread"))
+    near, far = (_score(scored, groups, key, axes, _TILE) for axes in (columns, [*columns, "spread"]))
+    ranges = near.unionByName(far).groupBy(key, "labeling").agg(
+        _silhouette(F.max("own_distance"), F.min("other_distance")).alias("low"),
+        _silhouette(F.min("own_distance"), F.max("other_distance")).alias("high"),
+    )
+    return [(low, high) for _, low, high in sorted(ranges.groupBy("labeling").avg("low", "high").collect())]
+
+
 def sampled_silhouettes(
     points: DataFrame,
     key: str,
@@ -84,9 +120,11 @@ def _score(
         F.expr("min(if(cluster = label AND size > 1, distance / (size - 1), NULL)) AS own_distance"),
         F.expr("min(if(cluster != label, distance / size, NULL)) AS other_distance"),
     )
-    own, other = F.col("own_distance"), F.col("other_distance")
-    score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
-    return means.withColumn("silhouette", F.when(other.isNotNull(), score))
+    return means.withColumn("silhouette", _silhouette(F.col("own_distance"), F.col("other_distance")))
+
+
+def _silhouette(own: Column, other: Column) -> Column:
+    return F.when(other.isNotNull(), F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0)))
 
 
 def _distance_sums(

@@ -53,9 +53,9 @@ def _smallest(ranks: DataFrame, draws: int, count: int, place: int) -> list[int]
 
 
 def sample_matrix(
-    df: DataFrame, columns: Sequence[str], count: int, size: int, purpose: str, seed: int = SEED
+    df: DataFrame, columns: Sequence[str], count: int, size: int, purpose: str, seed: int = SEED, key: str = "row_id"
 ) -> np.ndarray:
     """About ``size`` of the ``count`` rows as a matrix in random order, for placing cut points."""
-    drawn = df.select(*columns, uniform(seed, purpose, "row_id").alias("_draw"))
+    drawn = df.select(*columns, uniform(seed, purpose, key).alias("_draw"))
     sample = drawn.where(F.col("_draw") < size / max(count, 1)).toArrow()
     return to_matrix(sample.sort_by("_draw"), columns)

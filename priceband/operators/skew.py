@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -20,13 +20,6 @@ MAX_HOT_KEYS = 10_000
 MAX_SLICES = 16_384
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """A partition count for compute-heavy stages, which must not be coalesced by their size."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(configured, 4 * cores))
-
-
 def spread(df: DataFrame) -> DataFrame:
     """Give a stored table at least one partition per core, before heavy per-row work."""
     cores = df.sparkSession.sparkContext.defaultParallelism
@@ -78,8 +71,8 @@ class Slices:
         step = max(min_rows, 16)
         sample = df.where(is_hot & (uniform(0, "slices", key, *order) < step / slice_rows))
         sample = sample.select(position.alias("position"))
-        ordered = sample.orderBy("position").select(F.to_json("position")).collect()
-        cuts = [row[0] for row in ordered[step::step]]
+        ordered = sorted(sample.select("position", F.to_json("position")).collect())
+        cuts = [text for _, text in ordered[step::step]]
         cut_type = ArrayType(sample.schema["position"].dataType)
         cut_array = F.from_json(F.lit(f"[{','.join(cuts)}]"), cut_type)
         return cls(is_hot, F.when(is_hot, _count_up_to(cut_array, len(cuts), position)).otherwise(0))

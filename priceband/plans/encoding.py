@@ -13,6 +13,16 @@ from priceband.operators.scaling import PrincipalComponents, Scaler
 from priceband.sources.tables import read_history, read_scoring, write_table
 from priceband.storage import materialize, new_folder
 
+__all__ = [
+    "category_statistics",
+    "target_encoding",
+    "leave_one_out_history",
+    "leave_one_out_scoring",
+    "standardize_encodings",
+    "encoding_components",
+    "encoding_component_scores",
+]
+
 SMOOTHED = code_names(CATEGORIES, ["te"])
 LEAVE_ONE_OUT = code_names(CATEGORIES, ["loo"])
 CODES = SMOOTHED + LEAVE_ONE_OUT

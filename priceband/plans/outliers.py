@@ -3,16 +3,25 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from priceband.functions.numeric import all_finite
 from priceband.operators.missing import priced_rows
 from priceband.operators.outliers import density
 from priceband.operators.outliers.consensus import count_flags, flag_outliers, kept_rows
 from priceband.operators.outliers.fences import Fences
 from priceband.operators.outliers.isolation import isolation_forest
-from priceband.functions.numeric import all_finite
 from priceband.schema import PRICES
 from priceband.sources.tables import read_history, write_table
 from priceband.storage import materialize, new_folder, report
 
+__all__ = [
+    "iqr_outliers",
+    "isolation_forest_scores",
+    "local_outlier_factor",
+    "approx_local_outliers",
+    "clean_history",
+    "outlier_report",
+]
+
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with a price more than three interquartile ranges beyond its quartiles."""

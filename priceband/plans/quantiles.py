@@ -10,6 +10,8 @@ from priceband.operators.profiles import product_rows
 from priceband.schema import FLAGS, PRICES, TRACKED, WEATHER
 from priceband.sources.tables import read_history
 
+__all__ = ["exact_quantiles", "approx_quantiles", "approx_product_medians"]
+
 PERCENTS = (25, 50, 75)
 
 

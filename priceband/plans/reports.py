@@ -9,6 +9,8 @@ from priceband.operators.panel import gap_report
 from priceband.schema import FLAGS, WEATHER
 from priceband.sources.tables import read_history, read_scoring
 
+__all__ = ["input_quality_report", "panel_gap_report", "unseen_category_report", "feature_drift_report"]
+
 # The input columns that the models see unchanged.
 DRIFT_FEATURES = ("n_stores", *FLAGS, *WEATHER, "day_of_month", "week_of_year")
 

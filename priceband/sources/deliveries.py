@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.functions.numeric import finite
-from priceband.operators.skew import shuffle_width
 from priceband.sources.csv_files import NULL_SPELLINGS
 
 # A field is quoted, with inner quotes doubled, or runs to the next comma. Possessive quantifiers
@@ -91,7 +90,7 @@ def _data_lines(files: DataFrame, names: list[str]) -> DataFrame:
     return (
         exploded.where("line_no > 0 AND raw_line != ''")
         .withColumn("line_no", F.col("line_no") + 1)
-        .repartition(shuffle_width(files.sparkSession), "file_id", "line_no")
+        .hint("rebalance", "file_id", "line_no")
     )
 
 

@@ -8,6 +8,8 @@ import json
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +56,6 @@ class ScratchTable:
 
     def drop(self) -> None:
         """Remove the folder that this object created."""
-        self.rows.unpersist()
         files, folder = _locate(self._spark, self._folder)
         files.delete(folder, True)
 
@@ -80,29 +81,36 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(located) or [])
 
 
+@contextmanager
+def _replacing(spark: SparkSession, path: str) -> Iterator[Any]:
+    """An output stream whose content takes the place of the file ``path`` only once it is complete."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    files, target = _locate(spark, path)
+    draft = hadoop.Path(target.getParent(), f".{uuid.uuid4().hex}.draft")
+    with closing(files.create(draft)) as stream:
+        yield stream
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(files.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(files.makeQualified(draft), files.makeQualified(target), overwrite)
+
+
 def copy_file(spark: SparkSession, source: str, target: str) -> None:
     """Copy one file, creating the target's folder and replacing an earlier copy."""
-    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(
-        *_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration()
-    )
+    files, located = _locate(spark, source)
+    with closing(files.open(located)) as content, _replacing(spark, target) as stream:
+        content.transferTo(stream)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:
-    files, located = _locate(spark, path)
-    stream = files.create(located, True)
-    try:
+    with _replacing(spark, path) as stream:
         stream.write(json.dumps(value, indent=1).encode())
-    finally:
-        stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     files, located = _locate(spark, path)
-    stream = files.open(located)
-    try:
+    with closing(files.open(located)) as stream:
         return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
 
 
 def report(spark: SparkSession, folder: str, **figures: Any) -> None:

@@ -13,6 +13,8 @@ from priceband.sources.tables import stream_table
 from priceband.storage import new_folder
 from priceband.streaming.runner import maintain_aggregate, run_batches
 
+__all__ = ["stream_last_observed", "stream_product_profile", "stream_category_statistics", "stream_lag_features"]
+
 
 def stream_last_observed(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each product's last known values; a late row for an earlier day does not displace them."""

@@ -15,6 +15,8 @@ from priceband.sources.tables import read_history, stream_table
 from priceband.storage import materialize, new_folder
 from priceband.streaming.runner import fixed_value, run_batches
 
+__all__ = ["stream_csv_ingest", "stream_history_upsert", "stream_outlier_screen"]
+
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append each history delivery to a typed table exactly once, and summarize that table by day."""
@@ -58,7 +60,8 @@ def stream_outlier_screen(spark: SparkSession, data_dir: str, out_dir: str | Non
     ranges = fixed_value(
         spark, f"{folder}/fences.json", lambda: Fences.fit(priced_rows(read_history(spark, data_dir)), PRICES).ranges
     )
-    verdict = F.when(~all_finite(PRICES), "unpriced").when(Fences(ranges).any_outside(), "outlier").otherwise("accepted")
+    is_outlier = Fences(ranges).any_outside()
+    verdict = F.when(~all_finite(PRICES), "unpriced").when(is_outlier, "outlier").otherwise("accepted")
     accepted, quarantine = AppendTable(spark, f"{folder}/accepted"), AppendTable(spark, f"{folder}/quarantine")
 
     def screen(updates: DataFrame, batch_id: int) -> None:

@@ -14,6 +14,8 @@ from priceband.sources.tables import stream_table
 from priceband.storage import materialize, new_folder
 from priceband.streaming.runner import run_batches
 
+__all__ = ["stream_daily_loss"]
+
 
 def stream_daily_loss(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each day's pinball loss of the draft intervals against the newest observed prices.
