@@ -27,7 +27,9 @@ from priceband.storage import materialize
 
 # A tile compares about this many scored points with about this many partners.
 _TILE = (16_384, 262_144)
-_DISTANCES_AT_ONCE = 1 << 17
+
+# The part of a tile whose distances are computed at once; it fits in the processor's cache.
+_PATCH = (64, 512)
 
 
 def silhouettes(
@@ -165,10 +167,7 @@ def _sum_tile(
     clusters = [np.unique(labels) for labels in right_labels.T]
     membership = np.hstack([labels[:, None] == own for labels, own in zip(right_labels.T, clusters)])
     membership = membership * right["weight"].to_numpy()[:, None]
-
-    points, partners = to_matrix(left, columns), to_matrix(right, columns)
-    chunks = np.array_split(points, min(len(left), math.ceil(len(left) * len(right) / _DISTANCES_AT_ONCE)))
-    all_sums = np.vstack([np.sqrt(squared_distances(chunk, partners)) @ membership for chunk in chunks])
+    all_sums = _weighted_distances(to_matrix(left, columns), to_matrix(right, columns), membership)
 
     parts, ends = [], np.cumsum([len(own) for own in clusters])[:-1]
     per_labeling = zip(clusters, np.split(all_sums, ends, axis=1), np.split(membership.sum(axis=0), ends))
@@ -187,3 +186,14 @@ def _sum_tile(
         }
         parts.append(pa.table(part))
     return pa.concat_tables(parts)
+
+
+def _weighted_distances(points: np.ndarray, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The distance matrix times ``weights``, without ever holding that matrix."""
+    sums = np.zeros((len(points), weights.shape[1]))
+    for first_partner in range(0, len(partners), _PATCH[1]):
+        across = slice(first_partner, first_partner + _PATCH[1])
+        for first_point in range(0, len(points), _PATCH[0]):
+            down = slice(first_point, first_point + _PATCH[0])
+            sums[down] += np.sqrt(squared_distances(points[down], partners[across])) @ weights[across]
+    return sums

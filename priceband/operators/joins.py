@@ -5,11 +5,11 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceband.operators.skew import HOT_ROWS, MAX_SLICES, hot_keys, key_hash
+from priceband.sources.tables import literal_table
 from priceband.storage import materialize
 
 
@@ -47,8 +47,8 @@ class Lookup:
             return self._join(rows, self.table.hint("merge"), self.keys)
 
         salt_rows = max(hot_rows, sum(hot.values()) / MAX_SLICES)
-        ways = {"_hot": list(hot), "_ways": [math.ceil(n / salt_rows) for n in hot.values()]}
-        ways_table = F.broadcast(rows.sparkSession.createDataFrame(pa.table(ways)))
+        ways = [(key, math.ceil(size / salt_rows)) for key, size in hot.items()]
+        ways_table = F.broadcast(literal_table(rows.sparkSession, ways, "_hot bigint, _ways bigint"))
 
         def with_ways(side: DataFrame) -> DataFrame:
             joined = side.join(ways_table, key_hash(self.keys) == F.col("_hot"), "left")

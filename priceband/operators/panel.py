@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from priceband.functions.ordering import TIME_ORDER, sort_key
 from priceband.operators.joins import Lookup
 from priceband.operators.skew import HOT_ROWS, Slices
+from priceband.sources.tables import literal_table
 
 PANEL_ORDER = ("product_id", *TIME_ORDER)
 
@@ -32,7 +33,7 @@ def number_sorted_rows(stored: DataFrame) -> DataFrame:
     for file, size in files.orderBy("start").select("_file", "size").collect():
         starts.append((file, position))
         position += size
-    start_table = stored.sparkSession.createDataFrame(starts, "_file bigint, _start bigint")
+    start_table = literal_table(stored.sparkSession, starts, "_file bigint, _start bigint")
     numbered = Lookup(start_table, ["_file"], len(starts)).attach(rows)
     numbered = numbered.withColumn("panel_position", F.col("_start") + F.col("_index"))
 

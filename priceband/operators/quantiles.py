@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from priceband.operators.joins import Lookup
 from priceband.operators.skew import HOT_ROWS
+from priceband.storage import materialize
 
 # A pass reads the sketch at _GRID even steps of rank and keeps _MARGIN steps on either side of the
 # wanted rank. The margin is eight times the sketch's rank error, and the new bracket spans fewer
@@ -64,9 +65,12 @@ def aggregate_with_medians(
     others: Sequence[Column] = (),
     hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
-    """Group by ``keys`` into ``<column>_median`` for each column and the ``others`` aggregates."""
+    """Group by ``keys`` into ``<column>_median`` for each column and the ``others`` aggregates.
+
+    ``df`` needs a ``row_id``, and is read more than once.
+    """
     wanted = [Quantile(column, 0.5) for column in columns]
-    large = df.groupBy(*keys).count().where(F.col("count") > hot_rows)
+    large = materialize(df.groupBy(*keys).count().where(F.col("count") > hot_rows))
     largest = large.agg(F.max("count")).first()[0]
 
     def attach(brackets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from priceband.operators.encoding import CATEGORIES, CategoryEncoder, code_names
 from priceband.operators.features import stack_sources
 from priceband.operators.missing import priced_rows
 from priceband.operators.scaling import PrincipalComponents, Scaler
-from priceband.sources.tables import read_history, read_scoring, write_table
+from priceband.sources.tables import literal_table, read_history, read_scoring, write_table
 from priceband.storage import materialize, new_folder
 
 __all__ = [
@@ -69,7 +69,7 @@ def encoding_components(spark: SparkSession, data_dir: str) -> DataFrame:
         for component, (loadings, share) in enumerate(zip(fitted.loadings, fitted.variance_shares, strict=True))
         for code, loading in zip(CODES, loadings, strict=True)
     ]
-    return spark.createDataFrame(rows, "component int, feature string, loading double, variance_share double")
+    return literal_table(spark, rows, "component int, feature string, loading double, variance_share double")
 
 
 def encoding_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,16 +9,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceband.functions.numeric import finite
+from priceband.operators.missing import finite_doubles
 from priceband.sources.csv_files import NULL_SPELLINGS
 
 # A field is quoted, with inner quotes doubled, or runs to the next comma. Possessive quantifiers
 # keep matching linear however long a field is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
 _WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_TEXT_OF_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
 
 # What a value of each type looks like; the first group is the text to cast.
-_INTEGER = r"\A([+-]?[0-9]+)(?:\.0)?\z"
+_INTEGER = r"\A([+-]?[0-9]++)(?:\.0)?\z"
 _VALUE_PATTERNS = {
     "int": _INTEGER,
     "bigint": _INTEGER,
@@ -27,9 +29,7 @@ _VALUE_PATTERNS = {
 }
 
 
-def parse_deliveries(
-    files: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()
-) -> DataFrame:
+def parse_deliveries(files: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
     """One row per non-empty data line: ``file_id, line_no, raw_line, reason`` and ``columns``.
 
     ``reason`` is null for a good line, else the first that applies of ``bad_header``,
@@ -37,22 +37,21 @@ def parse_deliveries(
     column. Short lines are padded with nulls.
     """
     lines = _data_lines(files, list(columns)).withColumn("fields", _fields(F.col("raw_line")))
-    trimmed = F.transform("positions", lambda at: F.trim(F.get("fields", at - 1)))
-    texts = F.transform(trimmed, lambda text: F.when(~text.isin(*NULL_SPELLINGS), text))
-    typed = lines.withColumn("texts", texts).withColumns(
-        {name: _parse(F.get("texts", i), kind) for i, (name, kind) in enumerate(columns.items())}
-    )
-    unparsed = " OR ".join(
-        f"(texts[{i}] IS NOT NULL AND `{name}` IS NULL)" for i, name in enumerate(columns)
-    )
+    texts = {f"{name}_text": F.expr(f"trim(get(fields, positions[{i}] - 1))") for i, name in enumerate(columns)}
+    values = {
+        name: F.regexp_extract(f"{name}_text", _VALUE_PATTERNS[kind], 1).try_cast(kind)
+        for name, kind in columns.items()
+    }
+    unparsed = " OR ".join(f"(`{name}` IS NULL AND `{name}_text` NOT IN {NULL_SPELLINGS})" for name in columns)
     reason = (
         F.when(~F.col("header_ok"), "bad_header")
-        .when(~F.col("raw_line").rlike(_WELL_QUOTED_LINE), "bad_quote")
+        .when(~_is_well_quoted(F.col("raw_line")), "bad_quote")
         .when(F.size("fields") > F.col("header_size"), "extra_fields")
         .when(F.expr(unparsed), "bad_value")
     )
     for name in required:
         reason = reason.when(F.col(name).isNull(), f"missing_{name}")
+    typed = finite_doubles(lines.withColumns(texts).withColumns(values))
     return typed.select("file_id", "line_no", "raw_line", reason.alias("reason"), *columns)
 
 
@@ -61,51 +60,38 @@ def accepted_lines(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    rejected = parsed.where(F.col("reason").isNotNull())
-    return rejected.select("file_id", "line_no", "reason", "raw_line")
+    return parsed.where(F.col("reason").isNotNull()).select("file_id", "line_no", "reason", "raw_line")
 
 
 def _data_lines(files: DataFrame, names: list[str]) -> DataFrame:
     """Each data line with the 1-based ``positions`` of ``names`` in its file's header.
 
-    Lines are shuffled before they are parsed, so one huge delivery is shared by all tasks.
+    Lines are shuffled before they are parsed, so one huge delivery is shared by many tasks.
     """
-    split = files.select(
-        "file_id", F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n").alias("lines")
-    )
+    lines = F.split(F.regexp_replace("content", r"\A\x{FEFF}", ""), r"\r?\n")
     first_line = F.get("lines", 0)
     positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
-    bound = (
-        split.withColumn("header", _fields(first_line))
-        .withColumns({"positions": positions, "header_size": F.size("header")})
-        .withColumn("header_ok", first_line.rlike(_WELL_QUOTED_LINE) & (F.array_min("positions") > 0))
-    )
-    exploded = bound.select(
-        "file_id",
-        "positions",
-        "header_size",
-        "header_ok",
-        F.posexplode_outer("lines").alias("line_no", "raw_line"),
-    )
     return (
-        exploded.where("line_no > 0 AND raw_line != ''")
+        files.select("file_id", lines.alias("lines"))
+        .withColumn("header", _fields(first_line))
+        .withColumns({"positions": positions, "header_size": F.size("header")})
+        .withColumn("header_ok", _is_well_quoted(first_line) & (F.array_min("positions") > 0))
+        .select("*", F.posexplode_outer("lines").alias("line_no", "raw_line"))
+        .drop("lines", "header")
+        .where("line_no > 0 AND raw_line != ''")
         .withColumn("line_no", F.col("line_no") + 1)
         .hint("rebalance", "file_id", "line_no")
     )
 
 
-def _fields(line: Column) -> Column:
-    """The fields of a well-quoted line, without their quotes."""
-
-    def unquote(field: Column) -> Column:
-        inner = F.substring(field, 2, F.length(field) - 2)
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def _is_well_quoted(line: Column) -> Column:
+    return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
 
-    raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.transform(raw, unquote)
 
+def _fields(line: Column) -> Column:
+    """The fields of a well-quoted line, without their outer quotes.
 
-def _parse(text: Column, kind: str) -> Column:
-    """The value of ``text``, or null if it is not a valid ``kind``."""
-    value = F.regexp_extract(text, _VALUE_PATTERNS[kind], 1).try_cast(kind)
-    return finite(value) if kind == "double" else value
+    Inner quotes stay doubled, since no column name or valid value holds one.
+    """
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_OF_NEXT_FIELD), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -1,6 +1,11 @@
 """Parquet tables. A table named ``t`` is the file or folder ``t.parquet`` in a data folder."""
 
+from collections.abc import Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from priceband.storage import is_folder
 
@@ -32,3 +37,9 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """Store ``df``, replacing an earlier version, and return the stored rows."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+    """A few rows of fitted state as a table. Sent as Arrow, they need no Python task to be read."""
+    fields = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
