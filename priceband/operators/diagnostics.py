@@ -42,6 +42,22 @@ def column_quality(df: DataFrame) -> DataFrame:
     return summary_rows(numbers, map(quality, df.columns))
 
 
+def calendar_mismatches(df: DataFrame) -> DataFrame:
+    """Per calendar column: the rows that have both it and a date, and those in which the two disagree."""
+    from_date = {"dow": F.weekday, "day_of_month": F.dayofmonth, "week_of_year": F.weekofyear, "month": F.month}
+
+    def mismatches(name: str) -> dict[str, Column]:
+        differs = F.col(name) != from_date[name]("dt")
+        return {
+            "column_name": F.lit(name),
+            "checked_rows": F.count(differs),
+            "mismatched_rows": F.count_if(differs),
+            "first_row_id": F.min(F.when(differs, F.col("row_id"))),
+        }
+
+    return summary_rows(df, map(mismatches, from_date))
+
+
 def category_support(
     history: DataFrame, scoring: DataFrame, categories: Sequence[str] = CATEGORIES
 ) -> DataFrame:

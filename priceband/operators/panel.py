@@ -20,7 +20,8 @@ def number_sorted_rows(stored: DataFrame) -> DataFrame:
     """Add ``panel_position`` and ``product_position``, from 1, to a stored ``panel_sort``.
 
     ``stored`` must be the Parquet table as read. A row's position is its index in its file plus
-    the sizes of the files before it, so the rows are not sorted again.
+    the sizes of the files before it, so the rows are not sorted again. Like Spark's own file listing,
+    this collects one entry per file.
     """
     rows = stored.withColumns(
         {"_file": F.xxhash64("_metadata.file_name"), "_index": F.col("_metadata.row_index")}

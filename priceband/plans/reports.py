@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from priceband.operators.diagnostics import category_support, column_quality, feature_drift
+from priceband.operators.diagnostics import calendar_mismatches, category_support, column_quality, feature_drift
 from priceband.operators.features import stack_sources
 from priceband.operators.missing import priced_rows
 from priceband.operators.panel import gap_report
 from priceband.schema import FLAGS, WEATHER
 from priceband.sources.tables import read_history, read_scoring
 
-__all__ = ["input_quality_report", "panel_gap_report", "unseen_category_report", "feature_drift_report"]
+__all__ = [
+    "input_quality_report",
+    "calendar_mismatch_report",
+    "panel_gap_report",
+    "unseen_category_report",
+    "feature_drift_report",
+]
 
 # The input columns that the models see unchanged.
 DRIFT_FEATURES = ("n_stores", *FLAGS, *WEATHER, "day_of_month", "week_of_year")
@@ -21,6 +27,11 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_sources(*(column_quality(table.drop("row_id")) for table in tables))
 
 
+def calendar_mismatch_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the delivered calendar columns, which the features trust, contradict the row's date."""
+    return stack_sources(*map(calendar_mismatches, [read_history(spark, data_dir), read_scoring(spark, data_dir)]))
+
+
 def panel_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product: the gaps, repeated days and late rows that make row lags differ from day lags."""
     return gap_report(read_history(spark, data_dir))

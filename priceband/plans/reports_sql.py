@@ -20,6 +20,17 @@ INPUT_QUALITY_REPORT = "UNION ALL".join(
     + [_column_quality("scoring", "scoring_rows", name) for name in DATA_COLUMNS if name not in PRICES]
 )
 
+_FROM_DATE = {"dow": "isodow(dt) - 1", "day_of_month": "day(dt)", "week_of_year": "week(dt)", "month": "month(dt)"}
+CALENDAR_MISMATCH_REPORT = "UNION ALL".join(
+    f"""
+    SELECT '{source}' AS source, '{name}' AS column_name, count(differs) AS checked_rows,
+        count(*) FILTER (differs) AS mismatched_rows, min(row_id) FILTER (differs) AS first_row_id
+    FROM (SELECT row_id, {name} != {expected} AS differs FROM {table})
+    """
+    for source, table in [("history", "price_history"), ("scoring", "scoring_rows")]
+    for name, expected in _FROM_DATE.items()
+)
+
 PANEL_GAP_REPORT = """
 WITH flagged AS (
     SELECT product_id, dt, dt < max(dt) OVER (PARTITION BY product_id ORDER BY row_id) AS late

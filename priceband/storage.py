@@ -45,7 +45,7 @@ class ScratchTable:
     """Rows written to a new Parquet table in the shared folder.
 
     Unlike a checkpoint, later passes read only the columns they need, and the space can be given
-    back as soon as the rows are no longer wanted.
+    back as soon as the rows are no longer wanted: by ``drop``, or at the end of a ``with`` block.
     """
 
     def __init__(self, df: DataFrame, purpose: str, **options: str):
@@ -54,6 +54,12 @@ class ScratchTable:
         df.write.options(**options).parquet(self._folder)
         self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
 
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *error: object) -> None:
+        self.drop()
+
     def drop(self) -> None:
         """Remove the folder that this object created."""
         files, folder = _locate(self._spark, self._folder)

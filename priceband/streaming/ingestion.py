@@ -55,7 +55,11 @@ def stream_history_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_outlier_screen(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Judge each update once against fences fitted on the history, and quarantine all but the accepted."""
+    """Check each update once against fences fitted on the history, and quarantine all but the accepted.
+
+    Copies are recognised by the ids already stored. Stream state would have to hold every id for
+    ever, and would send all copies of an update to one task.
+    """
     folder = out_dir or new_folder(spark, "screen")
     ranges = fixed_value(
         spark, f"{folder}/fences.json", lambda: Fences.fit(priced_rows(read_history(spark, data_dir)), PRICES).ranges
@@ -65,9 +69,15 @@ def stream_outlier_screen(spark: SparkSession, data_dir: str, out_dir: str | Non
     accepted, quarantine = AppendTable(spark, f"{folder}/accepted"), AppendTable(spark, f"{folder}/quarantine")
 
     def screen(updates: DataFrame, batch_id: int) -> None:
-        judged = materialize(updates.withColumn("verdict", verdict))
-        accepted.append(judged.where("verdict = 'accepted'"), batch_id)
-        quarantine.append(judged.where("verdict != 'accepted'"), batch_id)
-
-    run_batches(stream_table(spark, data_dir, "price_updates").dropDuplicates(["update_id"]), folder, screen)
+        fresh = updates.distinct()
+        if batch_id > 0:
+            seen = accepted.read_batches(range(batch_id)).unionByName(quarantine.read_batches(range(batch_id)))
+            # Ids mostly rise, so this filter skips nearly all stored files.
+            in_range = F.col("update_id").between(*updates.agg(F.min("update_id"), F.max("update_id")).first())
+            fresh = fresh.join(seen.where(in_range), "update_id", "left_anti")
+        screened = materialize(fresh.withColumn("verdict", verdict))
+        accepted.append(screened.where("verdict = 'accepted'"), batch_id)
+        quarantine.append(screened.where("verdict != 'accepted'"), batch_id)
+
+    run_batches(stream_table(spark, data_dir, "price_updates"), folder, screen)
     return accepted.read().unionByName(quarantine.read()).select("update_id", *PRODUCT_DAY, "verdict")

@@ -51,7 +51,7 @@ def test_each_line_is_parsed_or_rejected_with_its_reason(spark):
 def test_each_file_is_bound_by_its_own_header(spark):
     found = parsed(
         spark,
-        '﻿"price",id,day,id\r\n\r\n2,1,2020-02-29,oops\r\n',
+        '\N{BYTE ORDER MARK}"price",id,day,id\r\n\r\n2,1,2020-02-29,oops\r\n',
         "ID,day,price\n1,,2",
         "id, day,price\n1,,2",
         "\nid,day,price",

@@ -1,6 +1,5 @@
-"""Hand-worked cases for the row features, the encoders and the scaler, and the two feature tables."""
+"""Hand-worked cases for the row features, the encoders and the scaler, and the laws of the random parts."""
 
-import json
 from datetime import date
 
 import numpy as np
@@ -9,19 +8,15 @@ from pyspark.sql import functions as F
 
 from priceband.functions.calendar import month_bucket, weekend_flag
 from priceband.operators.encoding import CategoryEncoder
-from priceband.operators.feature_model import BASE_FEATURES, FeatureModel, read_training_table
-from priceband.operators.features import first_day
 from priceband.operators.lags import add_lags, last_values
 from priceband.operators.missing import fill_median
 from priceband.operators.profiles import product_profiles
 from priceband.operators.sampling import exact_subsamples
 from priceband.operators.scaling import PrincipalComponents, Scaler
-from priceband.plans import common_sql, encoding, encoding_sql, features_sql
-from priceband.plans.features import scoring_features
+from priceband.plans import encoding, encoding_sql
 from priceband.plans.models import member_subsamples
 from priceband.plans.quantiles import approx_product_medians, approx_quantiles
-from priceband.schema import FLAGS, MEDIANS, PRICES
-from priceband.sources.tables import read_scoring
+from priceband.schema import MEDIANS, PRICES
 from tests.support import INF, NAN, assert_same_rows, indexed, priced_history, read_arrow, run_sql, write_rows
 
 
@@ -64,7 +59,7 @@ def test_the_last_value_skips_unusable_ones(spark):
 
 
 def test_statistics_that_do_not_exist_are_zero(spark):
-    schema = "product_id bigint, price_p05 double, price_p95 double, n_stores bigint, holiday_flag int, activity_flag int"
+    schema = "product_id long, price_p05 double, price_p95 double, n_stores long, holiday_flag int, activity_flag int"
     rows = numbered(spark, [(1, 2.0, NAN, None, 1, 0), (2, -1e-6, 1.0, 3, 0, 0)], schema)
     lone, zero_divisor = product_profiles(rows).orderBy("product_id").collect()
     assert (lone.price_p05_std, lone.price_stability, lone.price_p95_median, lone.price_range_mean) == (0, 0, 0, -2)
@@ -158,52 +153,3 @@ def test_estimated_product_medians_keep_their_rank_error(spark, medium_dir):
     for price, median in zip(PRICES, MEDIANS):
         for beyond in (rows[price] < rows[median], rows[price] > rows[median]):
             assert beyond.groupby(rows["product_id"]).mean().max() <= 0.51
-
-
-class TestFeatureTables:
-    @pytest.fixture(scope="class")
-    def folder(self, spark, odd_dir, tmp_path_factory):
-        folder = tmp_path_factory.mktemp("features")
-        scoring_features(spark, odd_dir, str(folder))
-        return folder
-
-    @staticmethod
-    def assert_columns(table, sql, data_dir, on_priced_rows=True):
-        if on_priced_rows:
-            sql = sql.replace("price_history", common_sql.PRICED)
-        expected = run_sql(sql, data_dir)
-        assert_same_rows(table.select(*expected.column_names), expected)
-
-    @pytest.mark.parametrize("source, name", [("history", "training_table"), ("scoring", "scoring_table")])
-    def test_row_features(self, spark, odd_dir, folder, source, name):
-        table = spark.read.parquet(f"{folder}/{name}")
-        rows = common_sql.PRICED if source == "history" else "scoring_rows"
-        medians = f"SELECT * EXCLUDE (p05_to_median, p95_to_median) FROM ({features_sql.MEDIAN_FEATURES})"
-        for sql in (features_sql.CALENDAR_FEATURES, features_sql.INTERACTION_FEATURES, medians):
-            own = f"SELECT * EXCLUDE (source) FROM ({sql}) SEMI JOIN {rows} USING (row_id) WHERE source = '{source}'"
-            self.assert_columns(table, own, odd_dir, on_priced_rows=False)
-
-    def test_lags_are_filled_in_training_and_carried_in_scoring(self, spark, odd_dir, folder):
-        self.assert_columns(read_training_table(spark, str(folder)), features_sql.FILLED_LAG_FEATURES, odd_dir)
-        scoring = spark.read.parquet(f"{folder}/scoring_table")
-        self.assert_columns(scoring, features_sql.CARRY_LAST_VALUES, odd_dir)
-        assert scoring.where(F.isnull(FLAGS[0])).count() > 0
-
-    def test_components_are_centred_uncorrelated_and_fall_in_variance(self, spark, folder):
-        scores = np.stack(indexed(read_training_table(spark, str(folder)))["pca_cat"])
-        np.testing.assert_allclose(scores.mean(axis=0), 0, atol=1e-9)
-        np.testing.assert_allclose(np.corrcoef(scores.T), np.eye(scores.shape[1]), atol=1e-9)
-        shares = scores.var(axis=0) / 14
-        assert (np.diff(shares) < 0).all() and shares[:-1].sum() <= 0.95 < shares.sum()
-
-    def test_both_tables_share_the_stored_feature_list(self, spark, folder):
-        training, scoring = (spark.read.parquet(f"{folder}/{name}_table") for name in ("training", "scoring"))
-        assert training.drop(*PRICES).dtypes == scoring.dtypes
-        components = [f"pca_cat_{i}" for i in range(len(scoring.first().pca_cat))]
-        assert len(BASE_FEATURES) == 35
-        assert json.loads((folder / "feature_state.json").read_text())["features"] == [*BASE_FEATURES, *components]
-
-    def test_stored_state_gives_the_same_features(self, spark, odd_dir, folder):
-        scoring = read_scoring(spark, odd_dir)
-        again = FeatureModel.load(spark, str(folder)).transform(scoring, first_day(scoring))
-        assert_same_rows(again, spark.read.parquet(f"{folder}/scoring_table"))

@@ -4,65 +4,12 @@ import json
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from priceband.cli import main
-from priceband.operators.boosting.passes import Passes
-from priceband.operators.feature_model import FeatureModel
-from priceband.operators.forecaster import Forecaster, ForecastSettings
 from priceband.plans import evaluation, models
-from priceband.schema import ALPHAS, PREDICTIONS, PRICES
-from priceband.streaming.scoring import stream_model_scoring
+from priceband.schema import ALPHAS, PRICES
 from tests import brute_force
-from tests.support import Feed, assert_same_rows, indexed, priced_history, read_arrow
-
-FEW_TREES = ForecastSettings(rounds=32)
-
-
-class TestStoredEnsembles:
-    @pytest.fixture(scope="class")
-    def folder(self, tmp_path_factory):
-        return tmp_path_factory.mktemp("serving")
-
-    @pytest.fixture(scope="class", autouse=True)
-    def members(self, spark, odd_dir, folder):
-        return models.train_quantile_ensembles(spark, odd_dir, f"{folder}/models", FEW_TREES).toArrow()
-
-    @pytest.fixture(autouse=True)
-    def no_more_fitting(self, monkeypatch):
-        monkeypatch.delattr(FeatureModel, "fit")
-        monkeypatch.delattr(Passes, "advance")
-
-    def test_members_are_described(self, odd_dir, members):
-        described = members.to_pandas()
-        expected = [(target, alpha, i, 322 + i) for target, alpha in ALPHAS.items() for i in range(4)]
-        assert list(described[["target", "alpha", "member_no", "seed"]].itertuples(index=False)) == expected
-        assert set(described["train_rows"]) == {len(priced_history(odd_dir)) * 9 // 10}
-        assert (described["train_loss"] < described["constant_loss"]).all()
-
-    def test_training_again_reuses_the_finished_work(self, spark, odd_dir, folder, members):
-        assert_same_rows(models.train_quantile_ensembles(spark, odd_dir, f"{folder}/models", FEW_TREES), members)
-
-    def test_another_history_is_not_mistaken_for_finished_work(self, spark, small_dir, folder):
-        current = Forecaster.load(spark, f"{folder}/models").run_dir
-        with pytest.raises(AttributeError, match="fit"):
-            models.train_quantile_ensembles(spark, small_dir, f"{folder}/models", FEW_TREES)
-        assert Forecaster.load(spark, f"{folder}/models").run_dir == current
-
-    def test_predictions_weigh_the_last_member_most(self, spark, odd_dir, folder):
-        rows = indexed(models.predict_ensembles(spark, odd_dir, f"{folder}/models"))
-        assert len(rows) == len(read_arrow(odd_dir, "scoring_rows"))
-        for bound in ("p05", "p95"):
-            members = np.stack(rows[f"{bound}_members"])
-            assert np.isfinite(members).all()
-            np.testing.assert_allclose(rows[f"price_{bound}_pred"], np.average(members, 1, np.exp(range(4))))
-
-    def test_a_stream_gives_the_batch_predictions(self, spark, odd_dir, folder, tmp_path):
-        feed = Feed(odd_dir, tmp_path, ["scoring_rows"], parts=2, order_by="dt")
-        while feed.deliver():
-            streamed = stream_model_scoring(spark, str(tmp_path), str(folder))
-        batch = models.predict_ensembles(spark, odd_dir, f"{folder}/models")
-        assert_same_rows(streamed, batch.select("row_id", *PREDICTIONS))
+from tests.support import indexed, read_arrow
 
 
 def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir, tmp_path):

@@ -66,7 +66,8 @@ def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
 def test_the_command_line_lists_and_runs_jobs(spark, small_dir, tmp_path, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(jobs())
-    assert main(["run", "category_statistics", small_dir, "--out", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]) == 0
+    folders = ["--out", f"{tmp_path}/out", "--save", f"{tmp_path}/result"]
+    assert main(["run", "category_statistics", small_dir, *folders]) == 0
     assert len(pd.read_parquet(tmp_path / "result")) == len(pd.read_parquet(tmp_path / "out/category_statistics")) > 0
     with pytest.raises(SystemExit):
         main(["run", "lag_features", small_dir, "--out", str(tmp_path)])

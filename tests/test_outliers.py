@@ -22,7 +22,8 @@ grid_points = st.lists(st.tuples(st.integers(0, 6), st.integers(-40, 40)), min_s
 
 
 def as_rows(spark, points):
-    return spark.createDataFrame([(i, *map(float, point)) for i, point in enumerate(points)], "row_id long, x double, y double")
+    rows = [(i, *map(float, point)) for i, point in enumerate(points)]
+    return spark.createDataFrame(rows, "row_id long, x double, y double")
 
 
 @settings(deadline=None, database=None)
@@ -117,7 +118,8 @@ def test_isolation_scores_single_out_a_planted_outlier_however_rows_are_stored(s
 def test_cleaning_keeps_what_all_detectors_accept(spark, small_dir, tmp_path):
     flags = indexed(outliers.clean_history(spark, small_dir, str(tmp_path)))
     assert (flags["kept"] == ~flags.drop(columns="kept").any(axis=1)).all()
-    assert set(flags.index[flags["iqr_flag"]]) == set(run_sql(outliers_sql.IQR_OUTLIERS, small_dir)["row_id"].to_pylist())
+    beyond_fences = run_sql(outliers_sql.IQR_OUTLIERS, small_dir)["row_id"].to_pylist()
+    assert set(flags.index[flags["iqr_flag"]]) == set(beyond_fences)
     assert (flags["lof_flag"] == indexed(outliers.local_outlier_factor(spark, small_dir))["is_outlier"]).all()
     assert (flags["isolation_flag"] == indexed(outliers.isolation_forest_scores(spark, small_dir))["is_outlier"]).all()
 
