@@ -78,7 +78,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("input_dir", help=f"folder with {HISTORY_FILE} and {SCORING_FILE}")
     forecast.add_argument("results_dir", help="folder for the submission file, the report and the models")
     forecast.add_argument("--rounds", type=int, default=defaults.rounds, help="trees per model")
-    forecast.add_argument("--trees-per-pass", type=int, default=defaults.schedule.trees_per_pass)
+    forecast.add_argument("--trees-per-pass", type=int, help="trees that a model starts in each pass over the rows")
     forecast.add_argument("--seed", type=int, default=defaults.seed)
     forecast.add_argument("--estimate", action="store_true", help="estimate outlier factors and close silhouettes")
 

@@ -99,28 +99,37 @@ def nearest(
     The queries are halved again and again. Each half keeps only the points that the triangle
     inequality leaves within reach of it.
     """
-    pending = [(np.arange(len(queries)), np.arange(len(points)))] if len(queries) and k else []
+    # Coordinates are kept axis by axis, so that every step works on contiguous memory.
+    query_axes, point_axes = np.ascontiguousarray(queries.T), np.ascontiguousarray(points.T)
+    pending = [(np.arange(len(queries)), np.arange(len(points)), point_axes)] if len(queries) and k else []
     while pending:
-        group, candidates = pending.pop()
-        located = queries[group]
-        low, high = located.min(axis=0), located.max(axis=0)
+        group, candidates, places = pending.pop()
+        located = query_axes.take(group, axis=1)
+        low, high = located.min(axis=1, keepdims=True), located.max(axis=1, keepdims=True)
         if len(candidates) > k + 1:
-            centre = (low / 2 + high / 2)[None]
-            from_centre = np.sqrt(squared_distances(centre, points.take(candidates, axis=0))[0])
-            extent = np.sqrt(squared_distances(centre, located).max())
-            reach = np.partition(from_centre, k)[k] + 2 * extent
-            candidates = candidates[from_centre <= reach * _SLACK]
+            kept = _within_reach(located, low, high, places, k)
+            candidates, places = candidates.take(kept), places.take(kept, axis=1)
         few = len(group) <= _QUERIES_AT_ONCE and len(group) * len(candidates) <= 1 << 16
         if not few and len(group) > 1:
-            ordered = group[located[:, (high - low).argmax()].argsort()]
             half = len(group) // 2
-            pending += [(ordered[:half], candidates), (ordered[half:], candidates)]
+            ordered = group.take(located[(high - low).argmax()].argpartition(half))
+            pending += [(ordered[:half], candidates, places), (ordered[half:], candidates, places)]
             continue
-        squares = squared_distances(located, np.asfortranarray(points.take(candidates, axis=0)))
+        squares = squared_distances(located.T, places.T)
         if own_index is not None:
             squares[np.arange(len(group)), candidates.searchsorted(own_index[group])] = np.nan
         chosen = np.flatnonzero(_least(squares, k)).reshape(-1, k)
-        yield group, candidates[chosen % len(candidates)], squares.take(chosen)
+        row_starts = np.arange(0, squares.size, len(candidates))[:, None]
+        yield group, candidates.take(chosen - row_starts), squares.take(chosen)
+
+
+def _within_reach(queries: np.ndarray, low: np.ndarray, high: np.ndarray, places: np.ndarray, k: int) -> np.ndarray:
+    """The indexes of the places that may be among the ``k + 1`` nearest of a query in the box."""
+    centre = low / 2 + high / 2
+    from_centre = ((places - centre) ** 2).sum(axis=0)
+    extent = np.sqrt(((queries - centre) ** 2).sum(axis=0).max())
+    reach = np.sqrt(np.partition(from_centre, k)[k]) + 2 * extent
+    return np.flatnonzero(from_centre <= reach**2 * _SLACK)
 
 
 def _least(values: np.ndarray, k: int) -> np.ndarray:

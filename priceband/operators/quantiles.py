@@ -1,31 +1,26 @@
-"""Exact, linearly interpolated quantiles of tables and groups of any size.
+"""Exact, linearly interpolated quantiles of tables and groups of any size, without sorting them.
 
-Spark's ``percentile`` is exact but holds every distinct value of a group in one task. Clamping the
-values to a bracket around the wanted rank leaves that quantile unchanged, and leaves only the few
-distinct values inside the bracket to hold. So large groups first get a bracket, narrowed by passes
-of a mergeable sketch, and ``percentile`` then runs on the clamped values.
+Spark's ``percentile`` is exact but holds every distinct value of a group in one task. Here, a pass
+counts the values into ordered buckets, which is an ordinary aggregation with a tiny shuffle. The counts
+show which bucket holds a wanted rank, and the next pass cuts only that bucket finer. Two passes suffice
+for a million values, and four or five for a trillion.
 
 Nulls are skipped. Callers turn NaN and infinities into null first.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceband.operators.joins import Lookup
 from priceband.operators.skew import HOT_ROWS
-from priceband.storage import materialize
 
-# A pass reads the sketch at _GRID even steps of rank and keeps _MARGIN steps on either side of the
-# wanted rank. The margin is eight times the sketch's rank error, and the new bracket spans fewer
-# than eight steps.
-_GRID = 512
-_MARGIN = 2
-_SKETCH_ACCURACY = 4 * _GRID
-_SHRINK_PER_PASS = _GRID // 8
+_BUCKETS_PER_DOUBLING = 64
+_BUCKETS_PER_SPAN = 4096
 
 
 class Quantile(NamedTuple):
@@ -33,24 +28,57 @@ class Quantile(NamedTuple):
     probability: float
 
 
-def quantile_aggregates(
-    df: DataFrame, wanted: Sequence[Quantile], hot_rows: int = HOT_ROWS
-) -> tuple[DataFrame, dict[Quantile, Column]]:
-    """``df`` with whole-table brackets, and the aggregate over it that gives each quantile."""
+class _Span(NamedTuple):
+    """The ``size`` values of a column from ``low`` to ``high``; ``below`` values are smaller."""
 
-    def attach(brackets: DataFrame) -> DataFrame:
-        return df.withColumns({name: F.lit(end) for name, end in brackets.first().asDict().items()})
-
-    bracketed = _narrow(_open_brackets(df, wanted), [], wanted, df.count(), hot_rows, attach)
-    return bracketed, {quantile: _clamped_percentile(i, quantile) for i, quantile in enumerate(wanted)}
-
-
-def exact_quantiles(
-    df: DataFrame, wanted: Sequence[Quantile], hot_rows: int = HOT_ROWS
-) -> dict[Quantile, float | None]:
+    column: str
+    low: float
+    high: float
+    size: int
+    below: int
+
+
+class OrderStatistics:
+    """Finds values by their rank in each column of a table that holds only doubles or only bigints."""
+
+    def __init__(self, values: DataFrame):
+        self._values = values
+        coarse = self._count_buckets([(f"`{c}`", _coarse_bucket(f"`{c}`")) for c in values.columns])
+        self._coarse = dict(zip(values.columns, coarse, strict=True))
+        self.counts = {column: int(buckets["size"].sum()) for column, buckets in self._coarse.items()}
+
+    def at(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
+        """The value at each ``(column, rank)``, counting from 0, all in the same passes."""
+        spans = {(column, rank): _span_at(column, self._coarse[column], rank) for column, rank in wanted}
+        while undecided := list(dict.fromkeys(span for span in spans.values() if span.low < span.high)):
+            finer = dict(zip(undecided, self._count_buckets(list(map(_cut_finer, undecided))), strict=True))
+            for (column, rank), span in spans.items():
+                if span in finer:
+                    spans[column, rank] = _span_at(column, finer[span], rank, span.below)
+        return {place: span.low for place, span in spans.items()}
+
+    def quantiles(self, wanted: Sequence[Quantile]) -> dict[Quantile, float | None]:
+        """The interpolated quantiles; None for a column without values."""
+        ranks = {q: q.probability * (self.counts[q.column] - 1) for q in wanted if self.counts[q.column]}
+        found = self.at((q.column, whole(rank)) for q, rank in ranks.items() for whole in (math.floor, math.ceil))
+        quantiles = dict.fromkeys(wanted)
+        for quantile, rank in ranks.items():
+            low, high = found[quantile.column, math.floor(rank)], found[quantile.column, math.ceil(rank)]
+            # Starting from the nearer neighbour keeps the rounding error least.
+            share = rank % 1
+            quantiles[quantile] = low + (high - low) * share if share < 0.5 else high - (high - low) * (1 - share)
+        return quantiles
+
+    def _count_buckets(self, parts: Sequence[tuple[str, str]]) -> list[pd.DataFrame]:
+        """One pass: the buckets of each part, in order. Their number does not grow with the table."""
+        buckets = _bucket_sizes(self._values, [], parts).toArrow().to_pandas().sort_values("low")
+        return [buckets[buckets["part"] == i] for i in range(len(parts))]
+
+
+def exact_quantiles(df: DataFrame, wanted: Sequence[Quantile]) -> dict[Quantile, float | None]:
     """Whole-table quantiles, all in the same passes; None for a column without values."""
-    bracketed, aggregates = quantile_aggregates(df, wanted, hot_rows)
-    return dict(zip(aggregates, bracketed.agg(*aggregates.values()).first(), strict=True))
+    columns = dict.fromkeys(quantile.column for quantile in wanted)
+    return OrderStatistics(df.select(*(F.col(column).cast("double") for column in columns))).quantiles(wanted)
 
 
 def exact_quantile(df: DataFrame, column: str, probability: float) -> float | None:
@@ -67,82 +95,88 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group by ``keys`` into ``<column>_median`` for each column and the ``others`` aggregates.
 
-    ``df`` needs a ``row_id``, and is read more than once.
+    The values of a hot group are clamped to a narrow bracket around their median. That leaves the median
+    as it is, and few distinct values to hold. ``df`` needs a ``row_id``, and is read more than once.
     """
-    wanted = [Quantile(column, 0.5) for column in columns]
-    large = materialize(df.groupBy(*keys).count().where(F.col("count") > hot_rows))
-    largest = large.agg(F.max("count")).first()[0]
-
-    def attach(brackets: DataFrame) -> DataFrame:
-        return Lookup.of(brackets, keys, match_nulls=True).attach(df)
-
-    if largest is None:
-        bracketed = _open_brackets(df, wanted)
-    else:
-        opened = attach(_open_brackets(large.select(*keys), wanted))
-        bracketed = _narrow(opened, keys, wanted, largest, hot_rows, attach)
-    medians = [_clamped_percentile(i, q).alias(f"{q.column}_median") for i, q in enumerate(wanted)]
-    return bracketed.groupBy(*keys).agg(*medians, *others)
-
-
-def _open_brackets(df: DataFrame, wanted: Sequence[Quantile]) -> DataFrame:
-    ends = [("low", "-inf"), ("high", "inf")]
-    return df.selectExpr(
-        "*", *(f"double('{end}') AS _{side}_{i}" for i in range(len(wanted)) for side, end in ends)
+    brackets = median_brackets(df, keys, columns, hot_rows)
+    values = {column: F.col(column).cast("double") for column in columns}
+    if brackets.n_rows:
+        df = brackets.attach(df)
+        for column, value in values.items():
+            low, high = F.col(f"{column}_low"), F.col(f"{column}_high")
+            values[column] = F.when(value < low, low).when(value > high, high).otherwise(value)
+    # Adding zero turns -0.0 into 0.0, so that the two count as one value.
+    medians = [F.median(value + 0.0).alias(f"{column}_median") for column, value in values.items()]
+    return df.groupBy(*keys).agg(*medians, *others)
+
+
+def median_brackets(df: DataFrame, keys: Sequence[str], columns: Sequence[str], hot_rows: int) -> Lookup:
+    """Per hot group, ``<column>_low`` and ``_high`` around the median, with at most ``hot_rows`` values between."""
+    hot = df.groupBy(*keys).agg(F.count("*").alias("_between")).where(F.col("_between") > hot_rows)
+    unknown = {f"{column}_{end}": F.lit(None).cast("double") for column in columns for end in ("low", "high")}
+    brackets = Lookup.of(hot.withColumns(unknown), keys, match_nulls=True)
+    while columns and brackets.n_rows and not brackets.table.where(F.col("_between") > hot_rows).isEmpty():
+        hot_groups = brackets.attach(df).where("_between IS NOT NULL")
+        brackets = Lookup.of(_narrower_brackets(hot_groups, keys, columns), keys, match_nulls=True)
+    return brackets
+
+
+def _narrower_brackets(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One pass: shrink each bracket to the one or two buckets that hold the middle of the group."""
+    parts = []
+    for column in columns:
+        value, low, high = f"double(`{column}`)", f"`{column}_low`", f"`{column}_high`"
+        bucket = f"""CASE WHEN {low} IS NULL THEN {_coarse_bucket(value)}
+            WHEN {value} < {low} THEN -1 WHEN {value} > {high} THEN {_BUCKETS_PER_SPAN + 1}
+            WHEN {low} < {high} THEN {_fine_bucket(value, low, high)} ELSE 0 END"""
+        parts.append((value, bucket))
+    buckets = _bucket_sizes(rows, keys, parts)
+
+    # The number of buckets bounds this window. Places count from 1; the middle may lie between two.
+    group = Window.partitionBy(*keys, "part")
+    places = {"last": F.sum("size").over(group.orderBy("low")), "middle": (F.sum("size").over(group) + 1) / 2}
+    central = (
+        buckets.withColumns(places)
+        .withColumn("first", F.expr("last - size + 1"))
+        .where("last >= floor(middle) AND first <= ceil(middle)")
+        .withColumns(
+            {"low": F.expr("if(last <= middle, high, low)"), "high": F.expr("if(first >= middle, low, high)")}
+        )
+    )
+    return central.groupBy(*keys).agg(
+        F.expr("max(if(low < high, size, 0)) AS _between"),
+        *(F.expr(f"min(low) FILTER (WHERE part = {i}) AS `{column}_low`") for i, column in enumerate(columns)),
+        *(F.expr(f"max(high) FILTER (WHERE part = {i}) AS `{column}_high`") for i, column in enumerate(columns)),
     )
 
 
-def _narrow(
-    bracketed: DataFrame,
-    keys: Sequence[str],
-    wanted: Sequence[Quantile],
-    largest: int,
-    hot_rows: int,
-    attach: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Narrow the brackets until at most ``hot_rows`` values lie strictly inside each.
+def _bucket_sizes(rows: DataFrame, keys: Sequence[str], parts: Sequence[tuple[str, str]]) -> DataFrame:
+    """The range and size of every bucket. A part is a pair of SQL expressions: a value and its bucket."""
+    entries = (f"struct({i} AS part, {value} AS value, {bucket} AS bucket)" for i, (value, bucket) in enumerate(parts))
+    values = rows.selectExpr(*keys, f"inline(array({', '.join(entries)}))").where("value IS NOT NULL")
+    buckets = values.groupBy(*keys, "part", "bucket")
+    return buckets.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
 
-    Rows of small groups have null brackets and take no part.
-    """
-    while largest > hot_rows:
-        sketches = bracketed.where("_low_0 IS NOT NULL").groupBy(*keys).agg(*_sketches(wanted))
-        ends = [end for i, q in enumerate(wanted) for end in _narrower_ends(i, q.probability)]
-        bracketed = attach(sketches.select(*keys, *ends))
-        largest = math.ceil(largest / _SHRINK_PER_PASS)
-    return bracketed
-
-
-def _sketches(wanted: Sequence[Quantile]) -> list[Column]:
-    """Aggregates that locate each bracket in its group and sketch the values inside it."""
-    grid = F.expr(f"array({', '.join(f'{step / _GRID}D' for step in range(_GRID + 1))})")
-    aggregates = []
-    for i, quantile in enumerate(wanted):
-        value = f"double(`{quantile.column}`)"
-        inside = f"if({value} > _low_{i} AND {value} < _high_{i}, {value}, NULL)"
-        counts = f"""struct(
-            min(_low_{i}) AS low, min(_high_{i}) AS high, count({value}) AS total,
-            count_if({value} <= _low_{i}) AS below, count({inside}) AS inside) AS counts_{i}"""
-        sketch = F.percentile_approx(F.expr(inside), grid, _SKETCH_ACCURACY)
-        aggregates += [F.expr(counts), sketch.alias(f"sketch_{i}")]
-    return aggregates
-
-
-def _narrower_ends(i: int, probability: float) -> list[Column]:
-    """The next bracket. An end stays where it is if its margin reaches beyond the sketch."""
-    counts = f"counts_{i}"
-    rank = f"{probability!r}D * ({counts}.total - 1) - {counts}.below"
-    per_rank = f"{_GRID}D / greatest({counts}.inside, 1)"
-    low = f"greatest(-1, least({_GRID}, floor(floor({rank}) * {per_rank}) - {_MARGIN}))"
-    high = f"greatest(0, least({_GRID + 1}, ceil(ceil({rank} + 1) * {per_rank}) + {_MARGIN}))"
-    return [
-        F.expr(f"coalesce(get(sketch_{i}, int({low})), {counts}.low) AS _low_{i}"),
-        F.expr(f"coalesce(get(sketch_{i}, int({high})), {counts}.high) AS _high_{i}"),
-    ]
-
-
-def _clamped_percentile(i: int, quantile: Quantile) -> Column:
-    # Adding zero turns -0.0 into 0.0, so that the two count as one value.
-    value = f"(double(`{quantile.column}`) + 0D)"
-    clamped = f"""CASE WHEN {value} < _low_{i} THEN _low_{i} + 0D
-                       WHEN {value} > _high_{i} THEN _high_{i} + 0D ELSE {value} END"""
-    return F.expr(f"percentile({clamped}, {quantile.probability!r}D)")
+
+def _coarse_bucket(value: str) -> str:
+    """Logarithmic buckets, which need no known range. No double is smaller in size than 2 ** -1074."""
+    return f"bigint(coalesce(signum({value}) * ceil((log2(abs(double({value}))) + 1075) * {_BUCKETS_PER_DOUBLING}), 0))"
+
+
+def _fine_bucket(value: str, low: str, high: str) -> str:
+    return f"floor(({value} - {low}) / ({high} - {low}) * {_BUCKETS_PER_SPAN})"
+
+
+def _cut_finer(span: _Span) -> tuple[str, str]:
+    """The span's values and their buckets; once they are few, each value is its own bucket."""
+    low, high = (f"({end!r}{'D' if isinstance(end, float) else 'L'})" for end in (span.low, span.high))
+    value = f"if(`{span.column}` >= {low} AND `{span.column}` <= {high}, `{span.column}`, NULL)"
+    return value, value if span.size <= _BUCKETS_PER_SPAN else _fine_bucket(value, low, high)
+
+
+def _span_at(column: str, buckets: pd.DataFrame, rank: int, below: int = 0) -> _Span:
+    """The bucket that holds ``rank``, given that ``below`` values come before the first."""
+    ends = below + buckets["size"].to_numpy().cumsum()
+    index = ends.searchsorted(rank, side="right")
+    low, high, size = (buckets[name].iloc[index].item() for name in ("low", "high", "size"))
+    return _Span(column, low, high, size, int(ends[index]) - size)

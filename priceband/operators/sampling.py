@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from priceband.functions.draws import random_rank, uniform
 from priceband.operators.arrays import to_matrix
+from priceband.operators.quantiles import OrderStatistics
 from priceband.schema import SEED
 
-_BITS_PER_PASS = 12
-
 
 def exact_subsamples(
     df: DataFrame, names: Sequence[str], share: float = 0.9, seed: int = SEED
@@ -22,34 +21,12 @@ def exact_subsamples(
     The samples are uniform, without replacement and independent. Each gives the rows distinct
     random ranks, from their unique ``row_id``, and keeps the lowest.
     """
-    count = df.count()
-    size = int(Fraction(str(share)) * count)
+    ranks = {name: random_rank(seed, f"subsample:{name}", "row_id") for name in names}
+    drawn = OrderStatistics(df.select(*(rank.alias(name) for name, rank in ranks.items())))
+    size = int(Fraction(str(share)) * drawn.counts[names[0]])
     if size == 0:
         return dict.fromkeys(names, F.lit(False))
-    ranks = [random_rank(seed, f"subsample:{name}", "row_id") for name in names]
-    cuts = _smallest(df.select(F.posexplode(F.array(*ranks)).alias("draw", "rank")), len(names), count, size)
-    return {name: rank <= cut for name, rank, cut in zip(names, ranks, cuts, strict=True)}
-
-
-def _smallest(ranks: DataFrame, draws: int, count: int, place: int) -> list[int]:
-    """The ``place``-th smallest of each draw's ``count`` uniform 64-bit ranks, without sorting.
-
-    Radix selection: each pass counts the remaining candidates by their next leading bits and keeps
-    the one bucket that holds the wanted rank. Once few are left, all remaining bits are read.
-    """
-    prefixes, places, unread = [0] * draws, [place] * draws, 64
-    candidates = ranks
-    while unread:
-        unread = 0 if count <= 1 << _BITS_PER_PASS else max(unread - _BITS_PER_PASS, 0)
-        prefix = F.shiftright("rank", unread)
-        buckets = candidates.groupBy("draw", prefix.alias("prefix")).count().toArrow().to_pandas()
-        for draw, own in buckets.sort_values("prefix").groupby("draw"):
-            passed = own["count"].cumsum() < places[draw]
-            prefixes[draw] = int(own["prefix"][~passed].iloc[0])
-            places[draw] -= int(own["count"][passed].sum())
-        candidates = ranks.where(prefix == F.get(F.lit(prefixes), "draw"))
-        count >>= _BITS_PER_PASS
-    return prefixes
+    return {name: ranks[name] <= cut for (name, _), cut in drawn.at((name, size - 1) for name in names).items()}
 
 
 def sample_matrix(

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from priceband.operators import quantiles
 from priceband.operators.diagnostics import finite_values, summary_rows
 from priceband.operators.missing import priced_rows
 from priceband.operators.profiles import product_rows
+from priceband.operators.quantiles import OrderStatistics, Quantile
 from priceband.schema import FLAGS, PRICES, TRACKED, WEATHER
-from priceband.sources.tables import read_history
+from priceband.sources.tables import literal_table, read_history
 
 __all__ = ["exact_quantiles", "approx_quantiles", "approx_product_medians"]
 
@@ -18,15 +18,10 @@ PERCENTS = (25, 50, 75)
 def exact_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and median of each measure's finite values."""
     measures = [*TRACKED, *FLAGS, *WEATHER]
-    values = finite_values(read_history(spark, data_dir), measures)
-    wanted = [quantiles.Quantile(name, percent / 100) for name in measures for percent in PERCENTS]
-    bracketed, aggregates = quantiles.quantile_aggregates(values, wanted)
-    rows = [
-        {"column_name": F.lit(name), "n_values": F.count(name)}
-        | {f"q{percent}": aggregates[name, percent / 100] for percent in PERCENTS}
-        for name in measures
-    ]
-    return summary_rows(bracketed, rows)
+    ordered = OrderStatistics(finite_values(read_history(spark, data_dir), measures))
+    found = ordered.quantiles([Quantile(name, percent / 100) for name in measures for percent in PERCENTS])
+    rows = [(name, count, *(found[name, p / 100] for p in PERCENTS)) for name, count in ordered.counts.items()]
+    return literal_table(spark, rows, "column_name string, n_values bigint, q25 double, q50 double, q75 double")
 
 
 def approx_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

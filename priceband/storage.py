@@ -41,29 +41,26 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-class ScratchTable:
-    """Rows written to a new Parquet table in the shared folder.
-
-    Unlike a checkpoint, later passes read only the columns they need, and the space can be given
-    back as soon as the rows are no longer wanted: by ``drop``, or at the end of a ``with`` block.
-    """
-
-    def __init__(self, df: DataFrame, purpose: str, **options: str):
-        self._spark = df.sparkSession
-        self._folder = new_folder(self._spark, purpose)
-        df.write.options(**options).parquet(self._folder)
-        self.rows = self._spark.read.schema(df.schema).parquet(self._folder)
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path in the shared folder, which is removed again at the end of the block."""
+    folder = new_folder(spark, purpose)
+    try:
+        yield folder
+    finally:
+        files, located = _locate(spark, folder)
+        files.delete(located, True)
 
-    def __enter__(self) -> DataFrame:
-        return self.rows
 
-    def __exit__(self, *error: object) -> None:
-        self.drop()
+@contextmanager
+def scratch_table(df: DataFrame, purpose: str, **options: str) -> Iterator[DataFrame]:
+    """The rows of ``df`` from a Parquet table that lasts until the end of the block.
 
-    def drop(self) -> None:
-        """Remove the folder that this object created."""
-        files, folder = _locate(self._spark, self._folder)
-        files.delete(folder, True)
+    Suits wide tables: unlike with a checkpoint, each pass reads only the columns it needs.
+    """
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        df.write.options(**options).parquet(folder)
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:

@@ -18,7 +18,7 @@ def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir
     history.drop(columns="row_id").iloc[:, ::-1].to_csv(tmp_path / "train.csv", index=False)
     scoring.to_csv(tmp_path / "test.csv")
     results = tmp_path / "new" / "results"
-    assert main(["forecast", str(tmp_path), str(results), "--rounds", "32"]) == 0
+    assert main(["forecast", str(tmp_path), str(results), "--rounds", "32", "--trees-per-pass", "16"]) == 0
 
     submission = pd.read_csv(results / "submission.csv", index_col="row_id")
     assert list(submission) == list(PRICES) and list(submission.index) == list(scoring.index)

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 
 from priceband.cli import jobs, main
-from priceband.storage import ScratchTable, new_folder, read_json, shared_folder, write_json
+from priceband.storage import new_folder, read_json, scratch_table, shared_folder, write_json
 from tests.support import physical_plan
 
 
@@ -22,9 +22,8 @@ def test_a_scratch_table_lives_in_the_shared_folder_and_removes_only_itself(spar
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(new_folder(spark, "anything")).parent == shared
     before = set(shared.iterdir())
-    table = ScratchTable(spark.range(3), "numbers")
-    assert table.rows.count() == 3 and len(set(shared.iterdir()) - before) == 1
-    table.drop()
+    with scratch_table(spark.range(3), "numbers") as table:
+        assert table.count() == 3 and len(set(shared.iterdir()) - before) == 1
     assert set(shared.iterdir()) == before
 
 
