@@ -25,7 +25,7 @@ MEASURES = ("price_p05_mean", "price_p95_mean", "price_range_mean", "price_stabi
 AXES = tuple(f"{measure}_z" for measure in MEASURES)
 
 # Bounds pay off only if they summarize at least this many points per cell.
-_MIN_POINTS_PER_CELL = 32
+_MIN_POINTS_PER_CELL = 8
 
 
 @dataclass(frozen=True)
@@ -40,7 +40,7 @@ class SegmentSettings:
     counts: Sequence[int] = tuple(range(5, 15))
     search_starts: int = 10
     final_starts: int = 20
-    bound_depths: Sequence[int] = (11, 14, 17)
+    bound_depths: Sequence[int] = (14, 18)
     exact_silhouette: bool = True
     seed: int = SEED
 

@@ -142,6 +142,8 @@ def _distance_sums(
     def sum_tile(left: pa.Table, right: pa.Table) -> pa.Table:
         return _sum_tile(left, right, key, columns, complete=panels == 1)
 
+    # Tile (block, panel) is number block * panels + panel. A scored point goes to every tile of its
+    # block, and a partner to every tile of its panel.
     block, panel = f"int(pmod(xxhash64(`{key}`), {blocks}))", f"int(pmod(hash(`{key}`), {panels}))"
     left = f"explode(sequence({block} * {panels}, {block} * {panels} + {panels - 1})) AS tile"
     right = f"explode(sequence({panel}, {blocks * panels - 1}, {panels})) AS tile"

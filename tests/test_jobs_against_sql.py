@@ -1,6 +1,7 @@
 """Every job that SQL can state gives that statement's rows: on ordinary, odd and empty tables."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -22,19 +23,46 @@ STATEMENTS = _statements()
 BATCH_JOBS = [name for name in STATEMENTS if not name.startswith("stream_")]
 
 
+def compare_selected(request, spark, data_dir) -> dict[str, Future]:
+    """Compare the jobs whose tests use this fixture, several at a time: each alone leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_same_rows(jobs()[name](spark, data_dir), run_sql(STATEMENTS[name], data_dir))
+
+    selected = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(compare, name) for name in (test.callspec.params["name"] for test in selected)}
+
+
+@pytest.fixture(scope="module")
+def on_given_tables(request, spark, small_dir):
+    return compare_selected(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_tables(request, spark, odd_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        return compare_selected(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        write_rows(folder, table, [])
+    return compare_selected(request, spark, str(folder))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_given_tables(spark, small_dir, name):
-    assert_same_rows(jobs()[name](spark, small_dir), run_sql(STATEMENTS[name], small_dir))
+def test_on_the_given_tables(on_given_tables, name):
+    on_given_tables[name].result()
 
 
 @pytest.mark.parametrize("name", BATCH_JOBS)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, name):
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert_same_rows(jobs()[name](spark, odd_dir), run_sql(STATEMENTS[name], odd_dir))
+def test_on_odd_rows_without_broadcasts(on_odd_tables, name):
+    on_odd_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, tmp_path, name):
-    for table in TABLES:
-        write_rows(tmp_path, table, [])
-    assert_same_rows(jobs()[name](spark, str(tmp_path)), run_sql(STATEMENTS[name], str(tmp_path)))
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -78,6 +78,13 @@ def test_factors_are_exact_across_many_cells(spark, k, cell_rows):
     np.testing.assert_allclose(found["lof"], factor, rtol=1e-12)
 
 
+@pytest.mark.filterwarnings("ignore:overflow encountered")
+def test_a_price_so_large_that_distances_overflow_is_flagged(spark):
+    rows = as_rows(spark, [(1e300, -1e300), *np.random.default_rng(0).normal(size=(300, 2))])
+    flags = indexed(local_outlier_factor(rows, ["x", "y"], k=5, cell_rows=100))["is_outlier"]
+    assert flags[0] and flags.sum() == 3
+
+
 def test_factors_of_odd_prices(spark, odd_dir):
     found, priced = indexed(outliers.local_outlier_factor(spark, odd_dir)), priced_history(odd_dir)
     pd.testing.assert_index_equal(found.index, priced.index)
