@@ -1,4 +1,4 @@
-"""Exact, linearly interpolated quantiles of tables and groups of any size, without sorting them.
+"""Exact, linearly interpolated quantiles of tables and groups of any size, without sorting them whole.
 
 Spark's ``percentile`` is exact but holds every distinct value of a group in one task. Here, a pass
 counts the values into ordered buckets, which is an ordinary aggregation with a tiny shuffle. The counts
@@ -18,10 +18,16 @@ from pyspark.sql import functions as F
 
 from priceband.operators.joins import Lookup
 from priceband.operators.skew import HOT_ROWS
+from priceband.sources.tables import literal_table
 
 _BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_SPAN = 4096
 
+# The bucket of ``value``: at first on a logarithmic scale, which needs no known range (no double is smaller
+# in size than 2 ** -1074), and later on an even scale from ``low`` to ``high``.
+_COARSE_BUCKET = f"bigint(coalesce(sign(value) * ceil((log2(abs(double(value))) + 1075) * {_BUCKETS_PER_DOUBLING}), 0))"
+_FINE_BUCKET = f"floor((value - low) / (high - low) * {_BUCKETS_PER_SPAN})"
+
 
 class Quantile(NamedTuple):
     column: str
@@ -31,7 +37,7 @@ class Quantile(NamedTuple):
 class _Span(NamedTuple):
     """The ``size`` values of a column from ``low`` to ``high``; ``below`` values are smaller."""
 
-    column: str
+    column_no: int
     low: float
     high: float
     size: int
@@ -39,22 +45,27 @@ class _Span(NamedTuple):
 
 
 class OrderStatistics:
-    """Finds values by their rank in each column of a table that holds only doubles or only bigints."""
+    """Finds values by their rank in each column of a table that holds only doubles or only bigints.
+
+    Only bucket counts are collected, and their number does not grow with the table.
+    """
 
-    def __init__(self, values: DataFrame):
-        self._values = values
-        coarse = self._count_buckets([(f"`{c}`", _coarse_bucket(f"`{c}`")) for c in values.columns])
-        self._coarse = dict(zip(values.columns, coarse, strict=True))
-        self.counts = {column: int(buckets["size"].sum()) for column, buckets in self._coarse.items()}
+    def __init__(self, table: DataFrame):
+        self._columns = table.columns
+        self._values = table.select(F.posexplode(F.array(*table.columns)).alias("column_no", "value"))
+        self._coarse = _collect(_count_buckets(self._values, ["column_no"], _COARSE_BUCKET))
+        sizes = self._coarse.groupby("column_no")["size"].sum()
+        self.counts = {column: int(sizes.get(i, 0)) for i, column in enumerate(table.columns)}
 
     def at(self, wanted: Iterable[tuple[str, int]]) -> dict[tuple[str, int], float]:
         """The value at each ``(column, rank)``, counting from 0, all in the same passes."""
-        spans = {(column, rank): _span_at(column, self._coarse[column], rank) for column, rank in wanted}
+        coarse = self._coarse.groupby("column_no")
+        spans = {(name, rank): _span_at(coarse.get_group(self._columns.index(name)), rank) for name, rank in wanted}
         while undecided := list(dict.fromkeys(span for span in spans.values() if span.low < span.high)):
-            finer = dict(zip(undecided, self._count_buckets(list(map(_cut_finer, undecided))), strict=True))
-            for (column, rank), span in spans.items():
-                if span in finer:
-                    spans[column, rank] = _span_at(column, finer[span], rank, span.below)
+            finer = self._cut_finer(undecided).groupby("span_no")
+            for (name, rank), span in spans.items():
+                if span in undecided:
+                    spans[name, rank] = _span_at(finer.get_group(undecided.index(span)), rank, span.below)
         return {place: span.low for place, span in spans.items()}
 
     def quantiles(self, wanted: Sequence[Quantile]) -> dict[Quantile, float | None]:
@@ -69,10 +80,14 @@ class OrderStatistics:
             quantiles[quantile] = low + (high - low) * share if share < 0.5 else high - (high - low) * (1 - share)
         return quantiles
 
-    def _count_buckets(self, parts: Sequence[tuple[str, str]]) -> list[pd.DataFrame]:
-        """One pass: the buckets of each part, in order. Their number does not grow with the table."""
-        buckets = _bucket_sizes(self._values, [], parts).toArrow().to_pandas().sort_values("low")
-        return [buckets[buckets["part"] == i] for i in range(len(parts))]
+    def _cut_finer(self, spans: Sequence[_Span]) -> pd.DataFrame:
+        """One pass: the buckets within each span. Once its values are few, each is its own bucket."""
+        kind = dict(self._values.dtypes)["value"]
+        schema = f"span_no int, column_no int, low {kind}, high {kind}, size bigint, below bigint"
+        table = literal_table(self._values.sparkSession, [(i, *span) for i, span in enumerate(spans)], schema)
+        inside = self._values.join(F.broadcast(table), "column_no").where("value >= low AND value <= high")
+        bucket = f"if(size <= {_BUCKETS_PER_SPAN}, value, {_FINE_BUCKET})"
+        return _collect(_count_buckets(inside, ["span_no", "column_no"], bucket))
 
 
 def exact_quantiles(df: DataFrame, wanted: Sequence[Quantile]) -> dict[Quantile, float | None]:
@@ -95,88 +110,83 @@ def aggregate_with_medians(
 ) -> DataFrame:
     """Group by ``keys`` into ``<column>_median`` for each column and the ``others`` aggregates.
 
-    The values of a hot group are clamped to a narrow bracket around their median. That leaves the median
-    as it is, and few distinct values to hold. ``df`` needs a ``row_id``, and is read more than once.
+    No task holds more than ``hot_rows`` values of a group: a hot group gathers only those inside a narrow
+    bracket around its median, and counts the rest. ``df`` needs a ``row_id``, and is read more than once.
     """
     brackets = median_brackets(df, keys, columns, hot_rows)
-    values = {column: F.col(column).cast("double") for column in columns}
-    if brackets.n_rows:
-        df = brackets.attach(df)
-        for column, value in values.items():
-            low, high = F.col(f"{column}_low"), F.col(f"{column}_high")
-            values[column] = F.when(value < low, low).when(value > high, high).otherwise(value)
-    # Adding zero turns -0.0 into 0.0, so that the two count as one value.
-    medians = [F.median(value + 0.0).alias(f"{column}_median") for column, value in values.items()]
-    return df.groupBy(*keys).agg(*medians, *others)
+    bracketed = brackets.attach(df) if brackets.n_rows else _with_no_brackets(df, columns)
+    return bracketed.groupBy(*keys).agg(*(_median(column, hot_rows) for column in columns), *others)
 
 
 def median_brackets(df: DataFrame, keys: Sequence[str], columns: Sequence[str], hot_rows: int) -> Lookup:
     """Per hot group, ``<column>_low`` and ``_high`` around the median, with at most ``hot_rows`` values between."""
     hot = df.groupBy(*keys).agg(F.count("*").alias("_between")).where(F.col("_between") > hot_rows)
-    unknown = {f"{column}_{end}": F.lit(None).cast("double") for column in columns for end in ("low", "high")}
-    brackets = Lookup.of(hot.withColumns(unknown), keys, match_nulls=True)
+    brackets = Lookup.of(_with_no_brackets(hot, columns), keys, match_nulls=True)
     while columns and brackets.n_rows and not brackets.table.where(F.col("_between") > hot_rows).isEmpty():
         hot_groups = brackets.attach(df).where("_between IS NOT NULL")
         brackets = Lookup.of(_narrower_brackets(hot_groups, keys, columns), keys, match_nulls=True)
     return brackets
 
 
+def _with_no_brackets(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return df.selectExpr("*", *(f"double(NULL) AS `{column}_{end}`" for column in columns for end in ("low", "high")))
+
+
+def _median(column: str, hot_rows: int) -> Column:
+    """Aggregate: the mean of the two middle values, each found inside the bracket or at one of its ends."""
+    value, low, high = f"double(`{column}`)", f"`{column}_low`", f"`{column}_high`"
+    inside = f"sort_array(collect_list(if({value} <= {low} OR {value} >= {high}, NULL, {value})))"
+
+    def middle(whole: str) -> str:
+        index = f"{whole}((count({value}) - 1) / 2) - count_if({value} <= {low})"
+        return f"if({index} < 0, min({low}), coalesce(get({inside}, int(least({index}, {hot_rows}))), min({high})))"
+
+    return F.expr(f"({middle('floor')} + {middle('ceil')}) / 2").alias(f"{column}_median")
+
+
 def _narrower_brackets(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One pass: shrink each bracket to the one or two buckets that hold the middle of the group."""
-    parts = []
-    for column in columns:
-        value, low, high = f"double(`{column}`)", f"`{column}_low`", f"`{column}_high`"
-        bucket = f"""CASE WHEN {low} IS NULL THEN {_coarse_bucket(value)}
-            WHEN {value} < {low} THEN -1 WHEN {value} > {high} THEN {_BUCKETS_PER_SPAN + 1}
-            WHEN {low} < {high} THEN {_fine_bucket(value, low, high)} ELSE 0 END"""
-        parts.append((value, bucket))
-    buckets = _bucket_sizes(rows, keys, parts)
+    entries = ", ".join(
+        f"struct({i} AS column_no, double(`{column}`) AS value, `{column}_low` AS low, `{column}_high` AS high)"
+        for i, column in enumerate(columns)
+    )
+    bucket = f"""CASE
+        WHEN low IS NULL THEN {_COARSE_BUCKET}
+        WHEN value < low THEN -1
+        WHEN value > high THEN {_BUCKETS_PER_SPAN + 1}
+        WHEN low = high THEN 0
+        ELSE {_FINE_BUCKET} END"""
+    buckets = _count_buckets(rows.selectExpr(*keys, f"inline(array({entries}))"), [*keys, "column_no"], bucket)
 
     # The number of buckets bounds this window. Places count from 1; the middle may lie between two.
-    group = Window.partitionBy(*keys, "part")
+    group = Window.partitionBy(*keys, "column_no")
     places = {"last": F.sum("size").over(group.orderBy("low")), "middle": (F.sum("size").over(group) + 1) / 2}
+    ends = {"low": F.expr("if(last <= middle, high, low)"), "high": F.expr("if(first >= middle, low, high)")}
     central = (
         buckets.withColumns(places)
         .withColumn("first", F.expr("last - size + 1"))
         .where("last >= floor(middle) AND first <= ceil(middle)")
-        .withColumns(
-            {"low": F.expr("if(last <= middle, high, low)"), "high": F.expr("if(first >= middle, low, high)")}
-        )
+        .withColumns(ends)
     )
     return central.groupBy(*keys).agg(
         F.expr("max(if(low < high, size, 0)) AS _between"),
-        *(F.expr(f"min(low) FILTER (WHERE part = {i}) AS `{column}_low`") for i, column in enumerate(columns)),
-        *(F.expr(f"max(high) FILTER (WHERE part = {i}) AS `{column}_high`") for i, column in enumerate(columns)),
+        *(F.expr(f"min(low) FILTER (WHERE column_no = {i}) AS `{name}_low`") for i, name in enumerate(columns)),
+        *(F.expr(f"max(high) FILTER (WHERE column_no = {i}) AS `{name}_high`") for i, name in enumerate(columns)),
     )
 
 
-def _bucket_sizes(rows: DataFrame, keys: Sequence[str], parts: Sequence[tuple[str, str]]) -> DataFrame:
-    """The range and size of every bucket. A part is a pair of SQL expressions: a value and its bucket."""
-    entries = (f"struct({i} AS part, {value} AS value, {bucket} AS bucket)" for i, (value, bucket) in enumerate(parts))
-    values = rows.selectExpr(*keys, f"inline(array({', '.join(entries)}))").where("value IS NOT NULL")
-    buckets = values.groupBy(*keys, "part", "bucket")
+def _count_buckets(values: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+    buckets = values.where("value IS NOT NULL").groupBy(*keys, F.expr(bucket).alias("bucket"))
     return buckets.agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
 
 
-def _coarse_bucket(value: str) -> str:
-    """Logarithmic buckets, which need no known range. No double is smaller in size than 2 ** -1074."""
-    return f"bigint(coalesce(signum({value}) * ceil((log2(abs(double({value}))) + 1075) * {_BUCKETS_PER_DOUBLING}), 0))"
-
-
-def _fine_bucket(value: str, low: str, high: str) -> str:
-    return f"floor(({value} - {low}) / ({high} - {low}) * {_BUCKETS_PER_SPAN})"
-
-
-def _cut_finer(span: _Span) -> tuple[str, str]:
-    """The span's values and their buckets; once they are few, each value is its own bucket."""
-    low, high = (f"({end!r}{'D' if isinstance(end, float) else 'L'})" for end in (span.low, span.high))
-    value = f"if(`{span.column}` >= {low} AND `{span.column}` <= {high}, `{span.column}`, NULL)"
-    return value, value if span.size <= _BUCKETS_PER_SPAN else _fine_bucket(value, low, high)
+def _collect(buckets: DataFrame) -> pd.DataFrame:
+    return buckets.toArrow().to_pandas().sort_values("low")
 
 
-def _span_at(column: str, buckets: pd.DataFrame, rank: int, below: int = 0) -> _Span:
-    """The bucket that holds ``rank``, given that ``below`` values come before the first."""
+def _span_at(buckets: pd.DataFrame, rank: int, below: int = 0) -> _Span:
+    """The one of these ordered buckets that holds ``rank``, if ``below`` values come before the first."""
     ends = below + buckets["size"].to_numpy().cumsum()
     index = ends.searchsorted(rank, side="right")
-    low, high, size = (buckets[name].iloc[index].item() for name in ("low", "high", "size"))
-    return _Span(column, low, high, size, int(ends[index]) - size)
+    column_no, low, high, size = (buckets[name].iloc[index].item() for name in ("column_no", "low", "high", "size"))
+    return _Span(column_no, low, high, size, int(ends[index]) - size)
