@@ -2,8 +2,8 @@
 
 Spark's ``percentile`` is exact but holds every distinct value of a group in one task. Here, a pass
 counts the values into ordered buckets, which is an ordinary aggregation with a tiny shuffle. The counts
-show which bucket holds a wanted rank, and the next pass cuts only that bucket finer. Two passes suffice
-for a million values, and four or five for a trillion.
+show which bucket holds a wanted rank, and the next pass cuts only that bucket finer. A million values
+usually take two or three passes, and a trillion four or five.
 
 Nulls are skipped. Callers turn NaN and infinities into null first.
 """

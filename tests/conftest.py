@@ -38,3 +38,9 @@ def odd_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("odd")
     write_odd_tables(small_dir, folder)
     return str(folder)
+
+
+@pytest.fixture(params=["medium_dir", "odd_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Runs a test on the medium tables and on the odd ones."""
+    return request.getfixturevalue(request.param)

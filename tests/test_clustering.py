@@ -104,9 +104,9 @@ def test_runs_settle_on_all_points_when_they_start_from_a_small_sample(spark):
     assert best.inertia < 1.05 * brute_force.least_inertia(values, 4, 10, np.random.default_rng(0))
 
 
-def test_restarts_find_clusters_as_good_as_an_independent_run(spark, medium_dir):
-    values = indexed(clustering.standardize_profiles(spark, medium_dir), "product_id").to_numpy()
-    assigned = indexed(clustering.kmeans_restarts(spark, medium_dir), "product_id")
+def test_restarts_find_clusters_as_good_as_an_independent_run(spark, data_dir):
+    values = indexed(clustering.standardize_profiles(spark, data_dir), "product_id").to_numpy()
+    assigned = indexed(clustering.kmeans_restarts(spark, data_dir), "product_id")
     assert set(assigned["product_cluster"]) == set(range(5))
     np.testing.assert_allclose(assigned["squared_distance"], assert_settled(values, assigned), atol=1e-9)
     independent = brute_force.least_inertia(values, 5, 20, np.random.default_rng(0))
@@ -140,12 +140,12 @@ def test_search_segments_and_attached_clusters_agree(spark, odd_dir):
     assert all(row.product_cluster == clusters.get(row.product_id) for row in attached)
 
 
-def test_management_group_silhouettes(spark, medium_dir):
-    groups = priced_history(medium_dir).groupby("product_id")["management_group_id"].min().dropna()
-    values = indexed(clustering.standardize_profiles(spark, medium_dir), "product_id").loc[groups.index]
-    found = indexed(clustering.group_silhouette(spark, medium_dir), "product_id")
+def test_management_group_silhouettes(spark, data_dir):
+    groups = priced_history(data_dir).groupby("product_id")["management_group_id"].min().dropna()
+    values = indexed(clustering.standardize_profiles(spark, data_dir), "product_id").loc[groups.index]
+    found = indexed(clustering.group_silhouette(spark, data_dir), "product_id")
     expected = brute_force.silhouettes(values.to_numpy(), groups.to_numpy())
     np.testing.assert_allclose(found.to_numpy().T, [groups, *expected])
 
-    estimated = indexed(clustering.approx_silhouette(spark, medium_dir), "management_group_id")
+    estimated = indexed(clustering.approx_silhouette(spark, data_dir), "management_group_id")
     np.testing.assert_allclose(estimated, found.groupby("management_group_id")["silhouette"].agg(["size", "mean"]))

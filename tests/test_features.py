@@ -136,9 +136,9 @@ def test_members_draw_their_rows_independently(spark, small_dir):
     assert all(abs(len(samples[0] & other) - 0.81 * count) < count**0.5 for other in samples[1:])
 
 
-def test_estimated_quantiles_keep_their_rank_error(spark, medium_dir):
-    history = read_arrow(medium_dir, "price_history").to_pandas()
-    estimates = approx_quantiles(spark, medium_dir).collect()
+def test_estimated_quantiles_keep_their_rank_error(spark, data_dir):
+    history = read_arrow(data_dir, "price_history").to_pandas()
+    estimates = approx_quantiles(spark, data_dir).collect()
     assert len(estimates) == 21
     for name, percent, count, estimate in estimates:
         values = history[name][np.isfinite(history[name])]
@@ -146,9 +146,9 @@ def test_estimated_quantiles_keep_their_rank_error(spark, medium_dir):
         assert (values < estimate).mean() - 0.001 <= percent / 100 <= (values <= estimate).mean() + 0.001
 
 
-def test_estimated_product_medians_keep_their_rank_error(spark, medium_dir):
-    estimates = indexed(approx_product_medians(spark, medium_dir), "product_id")
-    rows = priced_history(medium_dir).dropna(subset="product_id").join(estimates, on="product_id")
+def test_estimated_product_medians_keep_their_rank_error(spark, data_dir):
+    estimates = indexed(approx_product_medians(spark, data_dir), "product_id")
+    rows = priced_history(data_dir).dropna(subset="product_id").join(estimates, on="product_id")
     assert (rows.groupby("product_id").size() == estimates["n_rows"]).all()
     for price, median in zip(PRICES, MEDIANS):
         for beyond in (rows[price] < rows[median], rows[price] > rows[median]):

@@ -1,15 +1,19 @@
 """The learned forecast from end to end. Models have few trees, except where accuracy is the point."""
 
 import json
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from priceband.cli import main
 from priceband.plans import evaluation, models
+from priceband.plans.forecast import forecast_intervals
 from priceband.schema import ALPHAS, PRICES
 from tests import brute_force
-from tests.support import indexed, read_arrow
+from tests.odd_tables import HOT_PRODUCT
+from tests.support import indexed, priced_history, read_arrow
 
 
 def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir, tmp_path):
@@ -34,6 +38,18 @@ def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir
     assert report["removed_rows"] > 0 and report["n_rows"] == len(scoring) and len(report["first_rows"]) == 5
 
 
+def test_every_odd_scoring_row_gets_an_interval_that_follows_its_product(spark, odd_dir):
+    found = indexed(forecast_intervals(spark, odd_dir))
+    products = read_arrow(odd_dir, "scoring_rows").to_pandas().set_index("row_id").sort_index()["product_id"]
+    assert list(found.index) == list(products.index)
+    assert (found["price_p95"] - found["price_p05"]).between(0.1 - 1e-9, np.inf, "neither").all()
+    # The hot product is a mixture of all the others' rows, so it has no price level of its own to follow.
+    products = products[products != HOT_PRODUCT]
+    for price in PRICES:
+        usual = products.map(priced_history(odd_dir).groupby("product_id")[price].median()).dropna()
+        assert found[price][usual.index].rank().corr(usual.rank()) > 0.8
+
+
 def test_the_full_forecast_beats_a_constant_on_held_out_days(spark, small_dir, monkeypatch):
     seen, forecast = {}, evaluation.forecast
 
@@ -57,3 +73,12 @@ def test_a_single_full_model_is_calibrated(spark, small_dir):
     curve = indexed(models.boosting_loss_curve(spark, small_dir), "round_no")
     assert len(curve) == 801 and curve["loss"][::100].is_monotonic_decreasing
     assert curve["loss"][800] < 0.7 * curve["loss"][0] and 0.93 < curve["covered_share"][800] < 0.97
+
+
+def test_the_loss_curve_ends_at_the_single_models_predictions(spark, odd_dir):
+    params = replace(models.UPPER_PRICE_MODEL, rounds=4, max_depth=3, learning_rate=0.5)
+    rows = indexed(models.quantile_boost(spark, odd_dir, params))
+    last = indexed(models.boosting_loss_curve(spark, odd_dir, params), "round_no").loc[4]
+    assert list(rows.index) == list(priced_history(odd_dir).index)
+    assert last["loss"] == pytest.approx(brute_force.pinball(rows["price_p95"], rows["prediction"], 0.95))
+    assert last["covered_share"] == pytest.approx((rows["price_p95"] <= rows["prediction"]).mean())

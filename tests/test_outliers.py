@@ -92,9 +92,9 @@ def test_factors_of_odd_prices(spark, odd_dir):
     assert (found["is_outlier"] == (found["lof"] > found["lof"].quantile(0.99))).all()
 
 
-def test_estimated_factors_are_close_to_the_exact_ones(spark, medium_dir):
-    exact = indexed(outliers.local_outlier_factor(spark, medium_dir))
-    estimated = indexed(outliers.approx_local_outliers(spark, medium_dir))
+def test_estimated_factors_are_close_to_the_exact_ones(spark, data_dir):
+    exact = indexed(outliers.local_outlier_factor(spark, data_dir))
+    estimated = indexed(outliers.approx_local_outliers(spark, data_dir))
     assert (abs(estimated["lof"] / exact["lof"] - 1) <= 0.1).mean() >= 0.99
     assert estimated["is_outlier"][exact["is_outlier"]].mean() >= 0.9
 
