@@ -84,6 +84,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in files.globStatus(located) or [])
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    files, located = _locate(spark, path)
+    if not files.rename(located, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
+
+
 @contextmanager
 def _replacing(spark: SparkSession, path: str) -> Iterator[Any]:
     """An output stream whose content takes the place of the file ``path`` only once it is complete."""
