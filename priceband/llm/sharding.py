@@ -1,10 +1,11 @@
 """Sharding by vector bin packing with the dot-product rule (Panigrahy, Talwar, Uyeda and Wieder, 2011).
 
-A group of documents is a vector of bytes, tokens and rows, each measured in even shares of the corpus. Groups are
-placed from the largest down, each in the shard whose remaining capacity has the highest dot product with it.
+A group of documents is a vector of bytes, tokens and rows, each measured in even shares of the corpus. Each is
+placed in the shard whose remaining capacity has the highest dot product with it.
 
-The few heavy groups are placed first. The others are dealt into lanes that pack side by side, each into its own
-part of the capacity that is left.
+The few heavy groups are placed first, from the largest down. The others are dealt into lanes that pack side by
+side, each into its own part of the capacity that is left. A lane sweeps from large to small many times: a shard
+that is short of rows can only be helped by small groups while it still has room for bytes.
 """
 
 import math
@@ -14,15 +15,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceband.llm.rows import byte_count, content_key, with_results, with_total_before, word_count
+from priceband.llm.rows import byte_count, content_key, with_results, word_count
 from priceband.llm.tables import Store, scratch_tables, stored
 from priceband.operators.arrays import to_matrix
 from priceband.operators.joins import Lookup
+from priceband.operators.ranks import with_total_before
 
 _MEASURES = ("bytes", "tokens", "rows")
 
 # A group is heavy above this part of a shard in any measure, so there are fewer than 3 / _HEAVY for each shard.
-_HEAVY = 1 / 256
+_HEAVY = 1 / 32
 
 
 def document_size(text: Column | str) -> Column:
@@ -69,10 +71,11 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
-def pack_vectors(demands: np.ndarray, capacity: np.ndarray) -> np.ndarray:
+def pack_vectors(demands: np.ndarray, capacity: np.ndarray, sweeps: int = 1) -> np.ndarray:
     """The bin, a row of ``capacity``, for each row of ``demands``. The first column is the hard limit."""
     left, bins = capacity.copy(), np.empty(len(demands), np.int32)
-    for item in np.argsort(-demands.sum(axis=1), kind="stable"):
+    largest_first = np.argsort(-demands.sum(axis=1), kind="stable")
+    for item in np.concatenate([largest_first[sweep::sweeps] for sweep in range(sweeps)]):
         demand = demands[item]
         scores = left.dot(demand)
         best = scores.argmax()
@@ -111,7 +114,9 @@ def _pack_lanes(groups: DataFrame, n_lanes: int, share: np.ndarray, loads: np.nd
         demands = to_matrix(lane, _MEASURES) / share
         # Each lane begins at another shard, so that their largest groups do not all meet in the first.
         shards = np.roll(np.arange(len(room), dtype=np.int32), -key[0].as_py())
-        return lane.append_column("shard", pa.array(shards[pack_vectors(demands, room[shards] * demands.sum(axis=0))]))
+        sweeps = 1 if demands.max() > _HEAVY else math.isqrt(len(demands)) // 2 + 1
+        bins = pack_vectors(demands, room[shards] * demands.sum(axis=0), sweeps)
+        return lane.append_column("shard", pa.array(shards[bins]))
 
     lanes = groups.withColumn("lane", F.pmod(F.xxhash64("group"), F.lit(n_lanes))).groupBy("lane")
     return lanes.applyInArrow(pack_lane, f"{groups.schema.toDDL()}, shard int")
