@@ -31,6 +31,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 
 _RECORD_BOUNDARY = "\r\n\r\nWARC/"
 _RECORD = "fields map<string, string>, n_segments int, status string, payload binary, payload_digest string"
+_ORIGIN = "coalesce(fields['warc-segment-origin-id'], fields['warc-record-id'])"
 _UNSAFE_IN_FIELD = re.compile(r"[\x00-\x20\x7f]")
 
 # A gzip member ends with the size of its content, so with a zero byte if that is below 16 MiB.
@@ -75,7 +76,8 @@ def write_warc(
     page = F.struct(F.col(id_col).alias("id"), F.col(url_col).alias("url"))
     rows = pages.select(page, F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))).toDF("page", "payload")
     is_shared = F.length("payload") >= framing.min_revisit_bytes
-    rows = rows.withColumns({"shared": is_shared, "group": content_key("payload", F.when(~is_shared, F.to_json("page")))})
+    group = content_key("payload", F.when(~is_shared, F.to_json("page")))
+    rows = rows.withColumns({"shared": is_shared, "group": group})
 
     def compress(captures: Iterable[dict]) -> Iterator[tuple]:
         for capture in captures:
@@ -117,8 +119,13 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     joined = _join_segments(_map_rows(content, segments, "fields map<string, string>, block binary"))
     records = _map_rows(content, whole_records, _RECORD).union(_map_rows(joined, joined_records, _RECORD))
-    named = {"record_id": "record-id", "record_type": "type", "url": "target-uri", "page_id": "page-id"}
-    return records.select(*(F.col("fields")[f"warc-{field}"].alias(name) for name, field in named.items()), "*")
+    return records.selectExpr(
+        f"{_ORIGIN} AS record_id",
+        "fields['warc-type'] AS record_type",
+        "fields['warc-target-uri'] AS url",
+        "fields['warc-page-id'] AS page_id",
+        "*",
+    )
 
 
 def capture_index(records: DataFrame) -> DataFrame:
@@ -214,7 +221,7 @@ def _parse(rows: Iterable[dict]) -> Iterator[tuple[dict[str, str], bytes | None]
 def _join_segments(segments: DataFrame) -> DataFrame:
     """For each origin its first ``fields``, the joined ``block``, and a ``fault`` if the segments do not add up."""
     segments = segments.selectExpr(
-        "coalesce(fields['warc-segment-origin-id'], fields['warc-record-id'], sha1(block)) AS origin",
+        f"coalesce({_ORIGIN}, sha1(block)) AS origin",
         "try_cast(fields['warc-segment-number'] AS int) AS number",
         "try_cast(fields['warc-segment-total-length'] AS long) AS total",
         "xxhash64(block) AS checksum",
@@ -234,7 +241,8 @@ def _join_segments(segments: DataFrame) -> DataFrame:
         WHEN parts.number != sequence(1, size(parts)) OR total IS NULL THEN 'missing_segment'
         WHEN length(block) != total THEN 'wrong_length'
     END AS fault"""
-    return origins.selectExpr("map_from_entries(parts[0].fields) AS fields", "block", "size(parts) AS n_segments", fault)
+    first_fields = "map_from_entries(parts[0].fields) AS fields"
+    return origins.selectExpr(first_fields, "block", "size(parts) AS n_segments", fault)
 
 
 def _decode(fields: dict[str, str], block: bytes | None, n_segments: int = 1, fault: str | None = None) -> tuple:
