@@ -21,8 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.llm.batches import bounded_slices, ranges, text_slices, unpack
-from priceband.llm.rows import content_key, unused_name, with_results, with_total_before
+from priceband.llm.rows import content_key, unused_name, with_results
 from priceband.llm.tables import stored
+from priceband.operators.ranks import with_total_before
 
 # Bounds on the text, the shared q-grams and the alignments that a task holds at once.
 _SLICE_BYTES = 1 << 19
@@ -85,7 +86,8 @@ def flag_contamination(
 ) -> DataFrame:
     """Add ``contaminated``, and ``n_items`` and ``n_windows`` of ``benchmark_matches``, to every row."""
     totals = _matches(docs, benchmark, rule, id_col, text_col).groupBy("key")
-    totals = totals.agg(F.lit(True).alias("contaminated"), F.count("*").alias("n_items"), F.sum("n_windows").alias("n_windows"))
+    totals = totals.agg(F.lit(True), F.count("*"), F.sum("n_windows"))
+    totals = totals.toDF("key", "contaminated", "n_items", "n_windows")
     flagged = with_results(docs, content_key(id_col, text_col), totals)
     return flagged.fillna({"contaminated": False, "n_items": 0, "n_windows": 0})
 
@@ -136,7 +138,8 @@ def _scan(texts: DataFrame, part: DataFrame, rule: MatchRule) -> DataFrame:
 def _folding() -> np.ndarray:
     """For every code point its lower case if it is a letter, mark or digit, and else a space."""
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.array([ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else _SPACE for c in characters], np.uint32)
+    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LMN" else _SPACE for c in characters)
+    return np.fromiter(folded, np.uint32)
 
 
 def _normalize(texts: pa.Array, folding: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.llm.components import label_components, merge_links
-from priceband.llm.rows import content_key, with_total_before
+from priceband.llm.rows import content_key
 from priceband.llm.tables import Store, scratch_tables, shuffle_partitions, stored
 from priceband.operators.joins import Lookup
+from priceband.operators.ranks import with_total_before
 
 # Parts of an interval of blocks, and the number of vectors at which tasks stop halving an interval.
 _FAN_OUT = 16
@@ -134,7 +135,8 @@ def _box(low: str, high: str, n_axes: int) -> list:
 
 def _blocks(sequence: DataFrame, block_size: int, n_axes: int) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("node", "copies", "point", "vector"))).alias("members")
-    return sequence.groupBy(F.expr(f"node div {block_size}").alias("block")).agg(members, *_box("point", "point", n_axes))
+    blocks = sequence.groupBy(F.expr(f"node div {block_size}").alias("block"))
+    return blocks.agg(members, *_box("point", "point", n_axes))
 
 
 def close_blocks(boxes: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
@@ -142,7 +144,7 @@ def close_blocks(boxes: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
     n_blocks, span = boxes.count(), _FAN_OUT
     while span < n_blocks:
         span *= _FAN_OUT
-    gaps = (f"greatest(left_low[{axis}] - right_high[{axis}], right_low[{axis}] - left_high[{axis}], 0)" for axis in range(n_axes))
+    gaps = (f"greatest(left_low[{i}] - right_high[{i}], right_low[{i}] - left_high[{i}], 0)" for i in range(n_axes))
     is_close = F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= epsilon**2
 
     pairs = boxes.sparkSession.range(1, numPartitions=1).selectExpr("id AS left", "id AS right")
@@ -197,7 +199,8 @@ class _Interval:
 
     def halves(self) -> list["_Interval"]:
         middle = len(self.nodes) // 2
-        return [_Interval(*(column[half] for column in vars(self).values())) for half in (slice(middle), slice(middle, None))]
+        halves = slice(middle), slice(middle, None)
+        return [_Interval(*(column[half] for column in vars(self).values())) for half in halves]
 
 
 def _links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float) -> Iterator[np.ndarray]:

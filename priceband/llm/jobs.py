@@ -18,6 +18,19 @@ from priceband.llm.warc import capture_index, read_warc, write_warc
 from priceband.sources.tables import read_table
 from priceband.storage import new_folder
 
+__all__ = [
+    "substring_dedup",
+    "embedding_near_dedup",
+    "benchmark_contamination",
+    "simhash_near_dedup",
+    "shard_manifest",
+    "archive_pages",
+    "language_predictions",
+    "token_counts",
+    "secret_report",
+    "source_mix",
+]
+
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 3
 N_SHARDS = 8
@@ -66,7 +79,8 @@ def archive_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None
     pages, out_dir = read_table(spark, data_dir, "pages"), out_dir or new_folder(spark, "archives")
     write_warc(pages, out_dir)
     index = capture_index(read_warc(spark, out_dir))
-    index = index.withColumns({name: F.col(name).cast(pages.schema["page_id"].dataType) for name in ("page_id", "refers_to")})
+    id_type = pages.schema["page_id"].dataType
+    index = index.withColumns({name: F.col(name).cast(id_type) for name in ("page_id", "refers_to")})
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "status")
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.llm.batches import group_starts, segment_sums, text_slices, unpack
-from priceband.llm.rows import content_key, with_fields, with_total_before
+from priceband.llm.rows import content_key, with_fields
 from priceband.llm.tables import scratch_tables
+from priceband.operators.ranks import with_total_before
 
 UNDETERMINED = "und"
 
@@ -84,7 +85,12 @@ class LanguageModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, order: int = 3, sample_bytes: int = 16 << 20, text_col: str = "text", lang_col: str = "lang"
+        cls,
+        docs: DataFrame,
+        order: int = 3,
+        sample_bytes: int = 16 << 20,
+        text_col: str = "text",
+        lang_col: str = "lang",
     ) -> "LanguageModel":
         """Learn contexts of up to ``order`` bytes from the rows that have a label and a letter.
 
@@ -93,13 +99,14 @@ class LanguageModel:
         """
         if not 0 <= order <= 6:
             raise ValueError("Contexts can have from 0 to 6 bytes.")
-        labelled = docs.select(F.col(lang_col).cast("string"), text_col, content_key(text_col)).toDF("lang", "text", "key")
-        labelled = labelled.where(F.col("lang").isNotNull() & _has_letter("text"))
+        labelled = docs.select(F.col(lang_col).cast("string"), text_col, content_key(text_col))
+        labelled = labelled.toDF("lang", "text", "key").where(F.col("lang").isNotNull() & _has_letter("text"))
         sample = _balanced_sample(labelled, sample_bytes)
         counts = sample.mapInArrow(lambda batches: _count_grams(batches, order), "lang string, gram long, n long")
-        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow().to_pandas(strings_to_categorical=True)
-        languages = dict(list(counts.groupby("lang", observed=True)))
-        return cls(order, {name: ContextTree(own.gram.to_numpy(), own.n.to_numpy(), order) for name, own in sorted(languages.items())})
+        counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toArrow()
+        languages = counts.to_pandas(strings_to_categorical=True).groupby("lang", observed=True)
+        trees = {name: ContextTree(own["gram"].to_numpy(), own["n"].to_numpy(), order) for name, own in languages}
+        return cls(order, dict(sorted(trees.items())))
 
     def predict(self, docs: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``lang_pred``, its probability ``score`` under equal priors, and the text's ``bits_per_byte`` in it.

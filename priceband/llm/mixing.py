@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.functions.draws import uniform
-from priceband.llm.rows import content_key, unused_name, with_results, with_total_before, word_count
+from priceband.llm.rows import content_key, unused_name, with_results, word_count
 from priceband.llm.tables import scratch_tables, stored
 from priceband.operators.joins import Lookup
+from priceband.operators.ranks import with_total_before
 from priceband.sources.tables import literal_table
 
 

@@ -1,12 +1,8 @@
 """Identifying, numbering and annotating rows without trusting their ids or column names."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from priceband.storage import materialize
-
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -52,25 +48,3 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame, count_up: str
     if count_up:
         columns[count_up] += F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
     return rows.withColumn(key_name, key).join(packed, key_name, "left").withColumns(columns).drop(key_name, values)
-
-
-def with_total_before(
-    df: DataFrame, name: str, amount: Column | str, order: Sequence[Column | str], within: str | None = None
-) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows, or over those with the same value of ``within``.
-
-    ``order`` must be unique there. The rows are cut into ranges that are summed separately, so a group of any
-    size is shared between tasks. At most one group runs on into each range, which bounds what is broadcast.
-    """
-    groups = [within] if within else []
-    ranged = materialize(df.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
-    ranged = ranged.withColumn("_group", F.struct(*groups, F.lit(0).alias("all")))
-
-    def earlier(partition: Sequence[str], by: Sequence[Column | str]):
-        return Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
-
-    totals = ranged.groupBy("_group", "_range").agg(F.sum(amount).alias("_total"))
-    carried = totals.select("_group", "_range", F.sum("_total").over(earlier(["_group"], ["_range"])).alias("_carry"))
-    joined = ranged.join(F.broadcast(carried.dropna(subset="_carry")), ["_group", "_range"], "left")
-    inside = F.sum(amount).over(earlier(["_group", "_range"], order))
-    return joined.select(*df.columns, (F.zeroifnull("_carry") + F.zeroifnull(inside)).alias(name))

@@ -96,7 +96,7 @@ def _describe(span: Column) -> Column:
 
 
 def _parts(texts: DataFrame) -> DataFrame:
-    """Every valid match with the ``rank`` of its pattern, its span and ``scope``, and whether a finding ``covers`` it."""
+    """Every valid match: its pattern's ``rank``, its span and ``scope``, and whether it is ``covered`` by a finding."""
     patterns = [*PATTERNS, _SCOPE_BREAK]
     matches = [F.regexp_extract_all("text", F.lit(pattern.regex), 0) for pattern in patterns]
     matched = texts.select("key", "text", *(found.alias(p.kind) for p, found in zip(PATTERNS, matches)))

@@ -14,7 +14,7 @@ a Manhattan distance is a number of differing bits.
 
 from collections.abc import Iterator
 from functools import reduce
-from itertools import repeat
+from itertools import product, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,9 @@ def drop_near_duplicates(
     return singles.union(with_results(chosen, key, repeated, count_up=copy).where(F.col(copy) == 0)).drop(copy)
 
 
-def group_fingerprints(rows: DataFrame, max_distance: int = 3, segment_bits: int = 2, cell_size: int = 1024) -> DataFrame:
+def group_fingerprints(
+    rows: DataFrame, max_distance: int = 3, segment_bits: int = 2, cell_size: int = 1024
+) -> DataFrame:
     """Add ``component_id`` to a stored table of ``id`` and ``fingerprint``.
 
     Equal fingerprints are merged first. ``segment_bits`` and ``cell_size``, the number of points above which a
@@ -134,13 +136,16 @@ def _unary_counts(fingerprint: str, segment_bits: int) -> Column:
 def _shifted_grids(walls: int, ways: int, segment_bits: int) -> list[int]:
     """Masks that deal the walls missing from ``walls`` in turn, starting one segment later at each height."""
     segments = 64 // segment_bits
-    order = [(segment - height) % segments * segment_bits + height for height in range(segment_bits) for segment in range(segments)]
+    places = product(range(segment_bits), range(segments))
+    order = [(segment - height) % segments * segment_bits + height for height, segment in places]
     missing = [1 << bit for bit in order if not walls >> bit & 1]
     return [walls | sum(missing[shift::ways]) for shift in range(ways)]
 
 
-def _cells(points: DataFrame, max_distance: int, segment_bits: int, cell_size: int, store: Store) -> Iterator[DataFrame]:
-    """Points with their ``walls`` and ``cell``, one table for each depth. ``count`` is null unless the cell is crowded."""
+def _cells(
+    points: DataFrame, max_distance: int, segment_bits: int, cell_size: int, store: Store
+) -> Iterator[DataFrame]:
+    """For each depth, points with their ``walls`` and ``cell``. ``count`` is null unless the cell is crowded."""
     ways, grids = max_distance + 1, [0]
     points = points.withColumn("grid", F.lit(0))
     while True:
@@ -148,7 +153,8 @@ def _cells(points: DataFrame, max_distance: int, segment_bits: int, cell_size: i
         masks = F.lit(np.array(grids, np.uint64).view(np.int64))
         placed = points.withColumn("grid", F.expr(f"explode(sequence(grid * {ways}, grid * {ways} + {ways - 1}))"))
         placed = placed.withColumn("walls", masks[F.col("grid")]).withColumn("cell", F.expr("point & walls"))
-        crowded = Lookup.of(placed.groupBy("walls", "cell").count().where(F.col("count") > cell_size), ["walls", "cell"])
+        sizes = placed.groupBy("walls", "cell").count()
+        crowded = Lookup.of(sizes.where(F.col("count") > cell_size), ["walls", "cell"])
         placed = crowded.attach(placed, "node")
         if not crowded.n_rows or not 1 < len(grids) * ways <= _MAX_GRIDS:
             yield placed
