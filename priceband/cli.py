@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from priceband import plans, streaming
-from priceband.operators.boosting.training import Schedule
 from priceband.operators.clustering.segments import SegmentSettings
 from priceband.operators.forecaster import ForecastSettings
 from priceband.plans.forecast import HISTORY_FILE, SCORING_FILE, forecast_from_csv
@@ -57,7 +56,6 @@ def _settings(options: argparse.Namespace) -> ForecastSettings:
         seed=options.seed,
         exact_neighbours=not options.estimate,
         segments=SegmentSettings(exact_silhouette=not options.estimate, seed=options.seed),
-        schedule=Schedule(trees_per_pass=options.trees_per_pass),
     )
 
 
@@ -78,7 +76,6 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("input_dir", help=f"folder with {HISTORY_FILE} and {SCORING_FILE}")
     forecast.add_argument("results_dir", help="folder for the submission file, the report and the models")
     forecast.add_argument("--rounds", type=int, default=defaults.rounds, help="trees per model")
-    forecast.add_argument("--trees-per-pass", type=int, help="trees that a model starts in each pass over the rows")
     forecast.add_argument("--seed", type=int, default=defaults.seed)
     forecast.add_argument("--estimate", action="store_true", help="estimate outlier factors and close silhouettes")
 
