@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from priceband.operators.clustering.silhouette import (
 )
 from priceband.operators.missing import fill_constant
 from priceband.operators.scaling import Scaler
+from priceband.operators.skew import spread
 from priceband.schema import SEED
 from priceband.storage import materialize
 
@@ -24,23 +25,20 @@ log = logging.getLogger(__name__)
 MEASURES = ("price_p05_mean", "price_p95_mean", "price_range_mean", "price_stability", "n_stores_mean")
 AXES = tuple(f"{measure}_z" for measure in MEASURES)
 
-# Bounds pay off only if they summarize at least this many points per cell.
-_MIN_POINTS_PER_CELL = 8
-
 
 @dataclass(frozen=True)
 class SegmentSettings:
     """The count with the greatest exact silhouette wins.
 
-    On large tables, ever finer ``silhouette_bounds`` at ``bound_depths`` usually prove the winner in
-    linear time. Counts that they cannot tell apart are scored exactly, which is quadratic in the
+    Ever finer ``silhouette_bounds`` at ``bound_depths`` rule out counts in linear time, until one is
+    left. Counts that even the finest cannot tell apart are scored exactly, which is quadratic in the
     products, or without ``exact_silhouette`` by an estimate.
     """
 
     counts: Sequence[int] = tuple(range(5, 15))
     search_starts: int = 10
     final_starts: int = 20
-    bound_depths: Sequence[int] = (14, 18)
+    bound_depths: Sequence[int] = (9, 12, 15, 18)
     exact_silhouette: bool = True
     seed: int = SEED
 
@@ -62,7 +60,7 @@ def search_counts(points: DataFrame, settings: SegmentSettings = SegmentSettings
     counts = sorted(k for k in settings.counts if k < distinct)
     if not counts:
         return []
-    return best_clusterings(points, "product_id", AXES, counts, range(settings.search_starts), settings.seed)
+    return best_clusterings(points, AXES, counts, range(settings.search_starts), settings.seed)
 
 
 def mean_silhouettes(points: DataFrame, clusterings: Sequence[Clustering], exact: bool = True) -> list[float]:
@@ -78,17 +76,18 @@ def best_separated(
     points: DataFrame, candidates: Sequence[Clustering], settings: SegmentSettings = SegmentSettings()
 ) -> Clustering:
     """The candidate with the greatest mean silhouette, the first on ties."""
-    count = points.count()
     for depth in settings.bound_depths:
-        if len(candidates) > 1 and count >= _MIN_POINTS_PER_CELL << depth:
-            labelled = materialize(points.select("product_id", *AXES, cluster_labels(candidates, AXES).alias("labels")))
+        if len(candidates) > 1:
+            labels = cluster_labels(candidates, AXES).alias("labels")
+            labelled = materialize(spread(points).select("product_id", *AXES, labels))
             bounds = silhouette_bounds(labelled, "product_id", AXES, depth)
             assured = max(low for low, _ in bounds) - 1e-9
             candidates = [candidate for candidate, (_, high) in zip(candidates, bounds) if high >= assured]
     if len(candidates) == 1:
         return candidates[0]
     scores = mean_silhouettes(points, candidates, settings.exact_silhouette)
-    return candidates[scores.index(max(scores))]
+    winner = candidates[scores.index(max(scores))]
+    return replace(winner, silhouette=max(scores)) if settings.exact_silhouette else winner
 
 
 def fit_segments(points: DataFrame, settings: SegmentSettings = SegmentSettings()) -> Clustering:
@@ -99,7 +98,7 @@ def fit_segments(points: DataFrame, settings: SegmentSettings = SegmentSettings(
     winner = best_separated(points, candidates, settings)
     log.info("Chose %d product clusters", winner.k)
     further = range(settings.search_starts, settings.final_starts)
-    rivals = best_clusterings(points, "product_id", AXES, [winner.k], further, settings.seed) if further else []
+    rivals = best_clusterings(points, AXES, [winner.k], further, settings.seed) if further else []
     return min([winner, *rivals], key=lambda clustering: clustering.inertia)
 
 

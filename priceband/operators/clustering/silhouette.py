@@ -8,99 +8,135 @@ Points have a unique ``key``, centred ``columns``, and ``labels``: their cluster
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.functions.draws import uniform
-from priceband.operators.arrays import squared_distances, to_matrix
 from priceband.operators.cells import Cells
-from priceband.operators.clustering.kmeans import coreset_chance, squared_norm
+from priceband.operators.clustering.distances import Clusters, Patch, label_matrix
 from priceband.operators.joins import Lookup
 from priceband.operators.sampling import sample_matrix
+from priceband.operators.skew import spread
 from priceband.schema import SEED
 from priceband.storage import materialize
 
-# A tile compares about this many scored points with about this many partners.
-_TILE = (16_384, 262_144)
+# A tile compares two blocks of up to this many points.
+BLOCK_POINTS = 65_536
 
-# The part of a tile whose distances are computed at once; it fits in the processor's cache.
-_PATCH = (64, 512)
+# Every point has a sum for each cluster, so there must not be more than this in all labelings together.
+MAX_CLUSTERS = 1_024
 
+_MIN_BLOCK_POINTS = 1_024
 
-def silhouettes(
-    points: DataFrame, key: str, columns: Sequence[str], tile: tuple[int, int] = _TILE
-) -> DataFrame:
+
+def silhouettes(points: DataFrame, key: str, columns: Sequence[str], block_points: int = BLOCK_POINTS) -> DataFrame:
     """Per point and ``labeling``: ``label``, ``own_distance``, ``other_distance``, ``silhouette``.
 
-    A cluster's only member scores 0, and every point scores null if there is a single cluster.
+    A cluster's only member scores 0, and every point scores null if there is a single cluster. Each
+    unordered pair of blocks is one tile, whose distances serve the points of both.
     """
     everyone = materialize(points.select(key, *columns, "labels", F.lit(1.0).alias("weight")))
-    return _score(everyone, everyone, key, columns, tile)
-
-
-def silhouette_bounds(
-    points: DataFrame, key: str, columns: Sequence[str], depth: int
-) -> list[tuple[float, float]]:
+    clusters = _clusters(everyone)
+    count, cores = everyone.count(), points.sparkSession.sparkContext.defaultParallelism
+    blocks = int(max(1, math.ceil(count / block_points), min(math.isqrt(4 * cores), count // _MIN_BLOCK_POINTS)))
+
+    def sum_tile(tile: pa.Table) -> pa.Table:
+        sides = [tile.filter(pc.equal(tile["block"], block)) for block in tile["block"].unique()]
+        sums = np.vstack(_tile_sums(sides, columns, clusters))
+        lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
+        return pa.concat_tables(sides).select([key, "labels", "weight"]).append_column("sums", lists)
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        parts = parts.sort_by(key)
+        firsts = np.unique(parts[key].to_numpy(), return_index=True)[1]
+        sums = np.add.reduceat(pc.list_flatten(parts["sums"]).to_numpy().reshape(len(parts), -1), firsts)
+        return pa.table(_mean_distances(parts.take(firsts), key, clusters, sums))
+
+    # The tile of blocks a <= b has the number b (b + 1) / 2 + a.
+    copies = everyone.withColumn("block", F.pmod(F.xxhash64(key), F.lit(blocks)))
+    copies = copies.withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+    first, second = F.least("block", "other"), F.greatest("block", "other")
+    copies = copies.withColumn("tile", (second * (second + 1) / 2 + first).cast("int"))
+    tiles = copies.repartitionById(blocks * (blocks + 1) // 2, "tile").groupBy("tile")
+    point = everyone.select(key, "labels", "weight").schema.toDDL()
+    parts = tiles.applyInArrow(sum_tile, f"{point}, sums array<double>")
+    groups = parts.withColumn("group", F.pmod(F.hash(key), F.lit(blocks * blocks))).groupBy("group")
+    return _with_silhouette(groups.applyInArrow(add_up, _score_schema(key)))
+
+
+def silhouette_bounds(points: DataFrame, key: str, columns: Sequence[str], depth: int) -> list[tuple[float, float]]:
     """For each labeling of stored points, a range that certainly holds its exact mean silhouette.
 
     The partners are summarized by the mean and the spread of those with equal labels in each of
     ``2 ** depth`` cells. By Jensen's inequality, a point's mean distance to such a group lies between
-    its distance ``d`` to the group's mean and ``sqrt(d ** 2 + spread ** 2)``, which is the distance
-    with the spread as one more axis. More cells give a narrower range.
+    its distance ``d`` to the group's mean and ``sqrt(d ** 2 + spread ** 2)``. More cells give a narrower
+    range. The sample that places the cells affects only that width, and the summary's size depends on
+    the cells and clusters, not on the number of points.
     """
-    sample = sample_matrix(points, columns, points.count(), 8 << depth, "summary cells", key=key)
-    cells = Cells.fit(sample, depth)
+    cells = Cells.fit(sample_matrix(points, columns, points.count(), 4 << depth, "summary cells", key=key), depth)
 
     @F.pandas_udf("bigint")
     def cell(located: pd.DataFrame) -> pd.Series:
         return pd.Series(cells.locate(located.to_numpy()))
 
-    groups = points.groupBy(cell(F.struct(*columns)).alias("cell"), "labels").agg(
-        F.min(key).alias(key),
+    groups = points.groupBy(cell(F.struct(*columns)), "labels").agg(
         F.count("*").cast("double").alias("weight"),
-        F.sqrt(sum(F.var_pop(column) for column in columns)).alias("spread"),
+        sum(F.var_pop(column) for column in columns).alias("variance"),
         *(F.avg(column).alias(column) for column in columns),
     )
-    groups = materialize(groups)
-    scored = points.select(key, *columns, "labels", F.lit(1.0).alias("weight"), F.lit(0.0).alias("spread"))
-    near, far = (_score(scored, groups, key, axes, _TILE) for axes in (columns, [*columns, "spread"]))
-    ranges = near.unionByName(far).groupBy(key, "labeling").agg(
-        _silhouette(F.max("own_distance"), F.min("other_distance")).alias("low"),
-        _silhouette(F.min("own_distance"), F.max("other_distance")).alias("high"),
-    )
-    return [(low, high) for _, low, high in sorted(ranges.groupBy("labeling").avg("low", "high").collect())]
+    summary, clusters = groups.toArrow(), _clusters(groups)
+    partners, variances = list(Patch.cut(summary, columns, clusters)), summary["variance"].to_numpy()
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near, far = _sums_to(batch, partners, columns, clusters, variances)
+            own_near, other_near = clusters.mean_distances(label_matrix(batch), near)
+            own_far, other_far = clusters.mean_distances(label_matrix(batch), far)
+            low, high = _scores(own_far, other_near).sum(axis=0), _scores(own_near, other_far).sum(axis=0)
+            yield pa.record_batch({"labeling": np.arange(len(low)), "low": low, "high": high})
+
+    scored = points.select(*columns, "labels", F.lit(1.0).alias("weight"))
+    totals = scored.mapInArrow(bound, "labeling long, low double, high double").groupBy("labeling").sum("low", "high")
+    count = pc.sum(summary["weight"]).as_py()
+    return [(low / count, high / count) for _, low, high in sorted(totals.collect())]
 
 
 def sampled_silhouettes(
-    points: DataFrame,
-    key: str,
-    columns: Sequence[str],
-    per_cluster: int = 8192,
-    seed: int = SEED,
+    points: DataFrame, key: str, columns: Sequence[str], per_cluster: int = 8192, seed: int = SEED
 ) -> DataFrame:
     """``silhouettes`` of a weighted sample of each cluster, measured against a second such sample.
 
-    Far-out points dominate mean distances, so they are sampled more often and weigh less. Clusters
-    of up to half of ``per_cluster`` points are taken whole. Average with ``mean_silhouette``.
+    Far-out points dominate mean distances, so half of the chance to be sampled goes to them, and they
+    weigh less. Clusters of up to half of ``per_cluster`` points are taken whole. Average with
+    ``mean_silhouette``.
     """
     keys = ["labeling", "label"]
     members = points.select(key, *columns, "labels", F.posexplode("labels").alias(*keys))
-    norm = squared_norm(columns)
+    norm = sum(F.col(column) * F.col(column) for column in columns)
     totals = members.groupBy(*keys).agg(F.count("*").alias("size"), F.sum(norm).alias("norms"))
-    chance = coreset_chance(per_cluster, norm, F.col("size"), F.col("norms"))
-    members = Lookup.of(totals, keys).attach(members, row_key=key).withColumn("chance", chance)
+    share = 0.5 / F.col("size") + 0.5 * F.coalesce(F.try_divide(norm, "norms"), 1 / F.col("size"))
+    members = Lookup.of(totals, keys).attach(members, row_key=key)
+    members = members.withColumn("chance", F.least(share * per_cluster, F.lit(1.0)))
 
     def sample(purpose: str) -> DataFrame:
         drawn = members.where(uniform(seed, purpose, key) < F.col("chance"))
-        weight = (1 / F.max("chance")).alias("weight")
-        return materialize(drawn.groupBy(key, *columns, "labels").agg(weight))
+        return materialize(drawn.groupBy(key, *columns, "labels").agg((1 / F.max("chance")).alias("weight")))
+
+    partner_sample = sample("partner points")
+    clusters = _clusters(partner_sample)
+    partners = list(Patch.cut(partner_sample.toArrow(), columns, clusters)) if clusters.labels else []
 
-    return _score(sample("scored points"), sample("partner points"), key, columns, _TILE)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _mean_distances(batch, key, clusters, *_sums_to(batch, partners, columns, clusters))
+
+    return _with_silhouette(spread(sample("scored points")).mapInArrow(score, _score_schema(key)))
 
 
 def mean_silhouette() -> Column:
@@ -108,94 +144,69 @@ def mean_silhouette() -> Column:
     return F.sum(F.col("silhouette") * F.col("weight")) / F.sum("weight")
 
 
-def _score(
-    scored: DataFrame, partners: DataFrame, key: str, columns: Sequence[str], tile: tuple[int, int]
-) -> DataFrame:
-    point = [key, "labeling", "label", "weight"]
-    sums = (
-        _distance_sums(scored, partners, key, columns, tile)
-        .repartition(key)
-        .groupBy(*point, "cluster")
-        .agg(F.sum("distance").alias("distance"), F.sum("size").alias("size"))
-    )
-    means = sums.groupBy(*point).agg(
-        F.expr("min(if(cluster = label AND size > 1, distance / (size - 1), NULL)) AS own_distance"),
-        F.expr("min(if(cluster != label, distance / size, NULL)) AS other_distance"),
-    )
-    return means.withColumn("silhouette", _silhouette(F.col("own_distance"), F.col("other_distance")))
+def _clusters(points: DataFrame) -> Clusters:
+    members = points.select("weight", F.posexplode("labels").alias("labeling", "label"))
+    sizes = sorted(members.groupBy("labeling", "label").sum("weight").take(MAX_CLUSTERS + 1))
+    if len(sizes) > MAX_CLUSTERS:
+        raise ValueError(f"Silhouettes can be computed for at most {MAX_CLUSTERS} clusters at once.")
+    labelings = sorted({labeling for labeling, _, _ in sizes})
+    labels = [np.array([label for own, label, _ in sizes if own == labeling]) for labeling in labelings]
+    return Clusters(labels, np.array([size for _, _, size in sizes]))
+
+
+def _tile_sums(sides: Sequence[pa.Table], columns: Sequence[str], clusters: Clusters) -> list[np.ndarray]:
+    """For each of two blocks, its points' sums of distances to the other; or for one block, to itself."""
+    patches = [list(Patch.cut(side, columns, clusters)) for side in sides]
+    sums = [np.zeros((len(side), len(clusters.sizes))) for side in sides]
+    for number, one in enumerate(patches[0]):
+        for other in patches[1] if len(sides) > 1 else patches[0][number:]:
+            distances = np.sqrt(one.squared_distances(other))
+            sums[0][one.rows] += other.cluster_sums(distances)
+            if other is not one:
+                sums[-1][other.rows] += one.cluster_sums(distances.T)
+    return sums
 
 
-def _silhouette(own: Column, other: Column) -> Column:
-    return F.when(other.isNotNull(), F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0)))
+def _sums_to(
+    points: pa.RecordBatch,
+    partners: Sequence[Patch],
+    columns: Sequence[str],
+    clusters: Clusters,
+    variances: np.ndarray | None = None,
+) -> np.ndarray:
+    """The points' sums of distances by cluster; then once more with the partners' ``variances`` under the root."""
+    sums = np.zeros((1 if variances is None else 2, len(points), len(clusters.sizes)))
+    for one in Patch.cut(points, columns, clusters):
+        for other in partners:
+            squares = one.squared_distances(other)
+            sums[0, one.rows] += other.cluster_sums(np.sqrt(squares))
+            if variances is not None:
+                sums[1, one.rows] += other.cluster_sums(np.sqrt(squares + variances[other.rows]))
+    return sums
 
 
-def _distance_sums(
-    scored: DataFrame, partners: DataFrame, key: str, columns: Sequence[str], tile: tuple[int, int]
-) -> DataFrame:
-    """Per tile, scored point and ``cluster``: the partners' weight and weighted distance."""
-    n_scored = scored.count()
-    n_partners = n_scored if partners is scored else partners.count()
-    cores = scored.sparkSession.sparkContext.defaultParallelism
-    panels = max(1, math.ceil(n_partners / tile[1]))
-    blocks = max(1, math.ceil(n_scored / tile[0]), min(cores // panels, n_scored // 256))
-
-    def sum_tile(left: pa.Table, right: pa.Table) -> pa.Table:
-        return _sum_tile(left, right, key, columns, complete=panels == 1)
-
-    # Tile (block, panel) is number block * panels + panel. A scored point goes to every tile of its
-    # block, and a partner to every tile of its panel.
-    block, panel = f"int(pmod(xxhash64(`{key}`), {blocks}))", f"int(pmod(hash(`{key}`), {panels}))"
-    left = f"explode(sequence({block} * {panels}, {block} * {panels} + {panels - 1})) AS tile"
-    right = f"explode(sequence({panel}, {blocks * panels - 1}, {panels})) AS tile"
-    # Aliases make the columns of the two sides distinct when both come from one table.
-    sides = [
-        side.selectExpr(*(f"`{name}` AS `{name}`" for name in side.columns), tiles)
-        .repartitionById(blocks * panels, "tile")
-        .groupBy("tile")
-        for side, tiles in [(scored, left), (partners, right)]
-    ]
-    schema = f"""`{key}` bigint, labeling bigint, label bigint, weight double,
-        cluster bigint, size double, distance double"""
-    return sides[0].cogroup(sides[1]).applyInArrow(sum_tile, schema)
-
-
-def _sum_tile(
-    left: pa.Table, right: pa.Table, key: str, columns: Sequence[str], complete: bool
-) -> pa.Table:
-    """If the tile is ``complete``, holding all partners, it keeps only the sums that can matter."""
-    if not len(left) or not len(right):
-        return pa.table({})
-    left_labels, right_labels = (np.stack(side["labels"].to_numpy()).astype(np.int64) for side in (left, right))
-    clusters = [np.unique(labels) for labels in right_labels.T]
-    membership = np.hstack([labels[:, None] == own for labels, own in zip(right_labels.T, clusters)])
-    membership = membership * right["weight"].to_numpy()[:, None]
-    all_sums = _weighted_distances(to_matrix(left, columns), to_matrix(right, columns), membership)
-
-    parts, ends = [], np.cumsum([len(own) for own in clusters])[:-1]
-    per_labeling = zip(clusters, np.split(all_sums, ends, axis=1), np.split(membership.sum(axis=0), ends))
-    for labeling, (cluster_ids, sums, sizes) in enumerate(per_labeling):
-        is_own = left_labels[:, labeling, None] == cluster_ids
-        others = np.where(is_own, np.inf, sums / sizes)
-        row, column = np.nonzero(is_own | (others == others.min(axis=1, keepdims=True)) | (not complete))
-        part = {
-            key: left[key].to_numpy()[row],
-            "labeling": np.full(len(row), labeling),
-            "label": left_labels[row, labeling],
-            "weight": left["weight"].to_numpy()[row],
-            "cluster": cluster_ids[column],
-            "size": sizes[column],
-            "distance": sums[row, column],
-        }
-        parts.append(pa.table(part))
-    return pa.concat_tables(parts)
-
-
-def _weighted_distances(points: np.ndarray, partners: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The distance matrix times ``weights``, without ever holding that matrix."""
-    sums = np.zeros((len(points), weights.shape[1]))
-    for first_partner in range(0, len(partners), _PATCH[1]):
-        across = slice(first_partner, first_partner + _PATCH[1])
-        for first_point in range(0, len(points), _PATCH[0]):
-            down = slice(first_point, first_point + _PATCH[0])
-            sums[down] += np.sqrt(squared_distances(points[down], partners[across])) @ weights[across]
-    return sums
+def _score_schema(key: str) -> str:
+    return f"`{key}` bigint, labeling bigint, label bigint, weight double, own_distance double, other_distance double"
+
+
+def _mean_distances(
+    points: pa.Table | pa.RecordBatch, key: str, clusters: Clusters, sums: np.ndarray
+) -> pa.RecordBatch:
+    labels = label_matrix(points)
+    row, labeling = np.indices(labels.shape).reshape(2, -1)
+    own, other = (pa.array(means.ravel(), from_pandas=True) for means in clusters.mean_distances(labels, sums))
+    point = {key: points[key].to_numpy()[row], "labeling": labeling, "label": labels.ravel()}
+    weights = points["weight"].to_numpy()[row]
+    return pa.record_batch(point | {"weight": weights, "own_distance": own, "other_distance": other})
+
+
+def _scores(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """Silhouettes from mean distances; 0 where either is missing or both are 0."""
+    larger = np.maximum(own, other)
+    return np.divide(other - own, larger, out=np.zeros_like(larger), where=larger > 0)
+
+
+def _with_silhouette(means: DataFrame) -> DataFrame:
+    own, other = F.col("own_distance"), F.col("other_distance")
+    score = F.coalesce(F.try_divide(other - own, F.greatest(own, other)), F.lit(0.0))
+    return means.withColumn("silhouette", F.when(other.isNotNull(), score))

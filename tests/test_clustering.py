@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from priceband.operators.clustering import segments
-from priceband.operators.clustering.kmeans import best_clusterings
+from priceband.operators.clustering.kmeans import Clustering, best_clusterings
 from priceband.operators.clustering.segments import AXES, SegmentSettings, assign_clusters, fit_segments
 from priceband.operators.clustering.silhouette import (
     mean_silhouette,
@@ -47,14 +47,14 @@ def test_silhouettes_use_plain_distances(spark):
     assert silhouettes(points, "product_id", AXES[:1]).agg(mean_silhouette()).first()[0] == pytest.approx(0.653734)
 
 
-@pytest.mark.parametrize("tile", [(40, 50), (2, 70), (1000, 1000)])
-def test_silhouettes_equal_brute_force_for_any_tiling(spark, tile):
+@pytest.mark.parametrize("block_points", [40, 9, 1000])
+def test_silhouettes_equal_brute_force_for_any_tiling(spark, block_points):
     random = np.random.default_rng(0)
     values = np.vstack([np.zeros((4, 5)), random.normal(size=(76, 5))])
     with_oddities = np.array([5, 5, 6, 6, 2**40, *random.integers(0, 3, 75)])
     labelings = [with_oddities, np.zeros(80, int)]
     points = as_points(spark, values, *labelings)
-    found = indexed(silhouettes(points, "product_id", AXES, tile), "labeling", "product_id")
+    found = indexed(silhouettes(points, "product_id", AXES, block_points), "labeling", "product_id")
     for i, labels in enumerate(labelings):
         columns = found.loc[i][["own_distance", "other_distance", "silhouette"]].to_numpy().T
         np.testing.assert_allclose(columns, brute_force.silhouettes(values, labels), atol=1e-12)
@@ -80,6 +80,30 @@ def test_sampled_silhouettes_estimate_each_cluster(spark, planted):
     np.testing.assert_allclose(estimated, exact, atol=0.05)
 
 
+def test_the_default_samples_of_large_clusters_are_within_two_hundredths(spark):
+    random = np.random.default_rng(5)
+    labels = np.repeat(range(3), [25_000, 15_000, 12_000])
+    values = random.normal(size=(3, 5))[labels] + random.standard_t(3, (len(labels), 5))
+    points = as_points(spark, values - values.mean(axis=0), labels)
+    sampled, exact = (score(points, "product_id", AXES) for score in (sampled_silhouettes, silhouettes))
+    assert sampled.count() < len(labels) / 2
+    means = [indexed(scores.groupBy("label").agg(mean_silhouette()), "label") for scores in (sampled, exact)]
+    np.testing.assert_allclose(*means, atol=0.02)
+
+
+def test_a_near_tie_has_the_exact_winner(spark):
+    values = np.random.default_rng(2).normal(size=(1500, 5))
+    centres = [np.array([[1, tilt, 0, 0, 0], [-1, 0, 0, 0, 0]], float) for tilt in (0, 0.02, 0.04)]
+    labelings = [brute_force.squared_distances(values, own).argmin(axis=1) for own in centres]
+    exact = [brute_force.silhouettes(values, labels)[2].mean() for labels in labelings]
+    assert 0 < np.ptp(exact) < 1e-3
+    points, candidates = as_points(spark, values), [Clustering(own, own, 0.0) for own in centres]
+    by_bounds = segments.best_separated(points, candidates)
+    by_scores = segments.best_separated(points, candidates, SegmentSettings(bound_depths=[3]))
+    assert by_bounds.centres is by_scores.centres is centres[np.argmax(exact)]
+    assert by_scores.silhouette == pytest.approx(max(exact))
+
+
 def test_planted_clusters_are_recovered(spark, planted):
     values, labels = planted
     points = as_points(spark, values)
@@ -94,14 +118,16 @@ def test_bounds_choose_the_same_count_with_less_exact_scoring(spark, planted, mo
     assert len(scored) <= 4
 
 
-def test_runs_settle_on_all_points_when_they_start_from_a_small_sample(spark):
+def test_runs_settle_on_all_points_when_they_start_from_a_coarse_summary(spark):
     values = np.random.default_rng(1).normal(size=(3000, 5)) * [3, 2, 0.3, 0.3, 0.3]
     values[0] = 300
     points = as_points(spark, values)
-    (best,) = best_clusterings(points, "product_id", AXES, [4], range(3), coreset_size=200)
+    (best,) = best_clusterings(points, AXES, [4], range(3), summary_cells=200)
     assigned = indexed(assign_clusters(points, best), "product_id")
     assert assert_settled(values, assigned).sum() == pytest.approx(best.inertia)
     assert best.inertia < 1.05 * brute_force.least_inertia(values, 4, 10, np.random.default_rng(0))
+    (again,) = best_clusterings(points.repartition(5), AXES, [4], range(3), summary_cells=200)
+    np.testing.assert_allclose(again.centres, best.centres)
 
 
 def test_restarts_find_clusters_as_good_as_an_independent_run(spark, data_dir):
