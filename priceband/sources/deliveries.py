@@ -6,27 +6,14 @@ must be reported with its number and the reason. The rules are written as SQL ex
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.operators.missing import finite_doubles
-from priceband.sources.csv_files import NULL_SPELLINGS
+from priceband.sources.csv_syntax import is_well_quoted, parse_value, split_fields
 
-# A field is quoted, with inner quotes doubled, or runs to the next comma. Possessive quantifiers
-# keep matching linear however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!")[^,]*+)'
-_WELL_QUOTED_LINE = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_TEXT_OF_NEXT_FIELD = rf'\G"?+((?<="){_QUOTED_TEXT}|[^,]*+)"?+,'
-
-# What a value of each type looks like; the first group is the text to cast.
-_INTEGER = r"\A([+-]?[0-9]++)(?:\.0)?\z"
-_VALUE_PATTERNS = {
-    "int": _INTEGER,
-    "bigint": _INTEGER,
-    "double": r"\A([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\z",
-    "date": r"\A(?!0000)([0-9]{4}-[0-9]{2}-[0-9]{2})\z",
-}
+# What senders may write for a missing or unusable value.
+NULL_SPELLINGS = ("", "NA", "N/A", "NaN", "nan", "NULL", "null", "inf", "-inf")
 
 
 def parse_deliveries(files: DataFrame, columns: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
@@ -36,16 +23,13 @@ def parse_deliveries(files: DataFrame, columns: Mapping[str, str], required: Seq
     ``bad_quote``, ``extra_fields``, ``bad_value`` and ``missing_<column>`` for a ``required``
     column. Short lines are padded with nulls.
     """
-    lines = _data_lines(files, list(columns)).withColumn("fields", _fields(F.col("raw_line")))
+    lines = _data_lines(files, list(columns)).withColumn("fields", split_fields(F.col("raw_line")))
     texts = {f"{name}_text": F.expr(f"trim(get(fields, positions[{i}] - 1))") for i, name in enumerate(columns)}
-    values = {
-        name: F.regexp_extract(f"{name}_text", _VALUE_PATTERNS[kind], 1).try_cast(kind)
-        for name, kind in columns.items()
-    }
+    values = {name: parse_value(f"{name}_text", kind) for name, kind in columns.items()}
     unparsed = " OR ".join(f"(`{name}` IS NULL AND `{name}_text` NOT IN {NULL_SPELLINGS})" for name in columns)
     reason = (
         F.when(~F.col("header_ok"), "bad_header")
-        .when(~_is_well_quoted(F.col("raw_line")), "bad_quote")
+        .when(~is_well_quoted(F.col("raw_line")), "bad_quote")
         .when(F.size("fields") > F.col("header_size"), "extra_fields")
         .when(F.expr(unparsed), "bad_value")
     )
@@ -73,25 +57,12 @@ def _data_lines(files: DataFrame, names: list[str]) -> DataFrame:
     positions = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int"))
     return (
         files.select("file_id", lines.alias("lines"))
-        .withColumn("header", _fields(first_line))
+        .withColumn("header", split_fields(first_line))
         .withColumns({"positions": positions, "header_size": F.size("header")})
-        .withColumn("header_ok", _is_well_quoted(first_line) & (F.array_min("positions") > 0))
+        .withColumn("header_ok", is_well_quoted(first_line) & (F.array_min("positions") > 0))
         .select("*", F.posexplode_outer("lines").alias("line_no", "raw_line"))
         .drop("lines", "header")
         .where("line_no > 0 AND raw_line != ''")
         .withColumn("line_no", F.col("line_no") + 1)
         .hint("rebalance", "file_id", "line_no")
     )
-
-
-def _is_well_quoted(line: Column) -> Column:
-    return ~line.contains('"') | line.rlike(_WELL_QUOTED_LINE)
-
-
-def _fields(line: Column) -> Column:
-    """The fields of a well-quoted line, without their outer quotes.
-
-    Inner quotes stay doubled, since no column name or valid value holds one.
-    """
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_TEXT_OF_NEXT_FIELD), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))

@@ -4,11 +4,12 @@ Everything intermediate lives in the folder named by ``spark.checkpoint.dir``, s
 never loses more than the tasks it was running.
 """
 
+import hashlib
 import json
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from typing import Any
 
@@ -63,6 +64,13 @@ def scratch_table(df: DataFrame, purpose: str, **options: str) -> Iterator[DataF
         yield df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def fingerprint(rows: DataFrame, *settings: object) -> str:
+    """A name that changes with any value in ``rows`` or any setting, but not with row order."""
+    fields = ", ".join(f"`{name}`, `{name}` IS NULL" for name in sorted(rows.columns))
+    content = tuple(rows.selectExpr("count(*)", f"bit_xor(xxhash64({fields}))").first())
+    return hashlib.sha256(repr((content, settings)).encode()).hexdigest()[:16]
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system of ``path``, and the path as that file system takes it."""
     located = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -104,11 +112,19 @@ def _replacing(spark: SparkSession, path: str) -> Iterator[Any]:
     context.rename(files.makeQualified(draft), files.makeQualified(target), overwrite)
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Copy one file, creating the target's folder and replacing an earlier copy."""
-    files, located = _locate(spark, source)
-    with closing(files.open(located)) as content, _replacing(spark, target) as stream:
-        content.transferTo(stream)
+def join_files(spark: SparkSession, sources: Iterable[str], target: str, heading: bytes = b"") -> None:
+    """Stream files into one, creating the target's folder and replacing an earlier file.
+
+    A folder at the target's place is kept beside it, under a name that ends in ``.earlier``.
+    """
+    if is_folder(spark, target):
+        rename(spark, target, f"{target}.{uuid.uuid4().hex}.earlier")
+    with _replacing(spark, target) as stream:
+        stream.write(heading)
+        for source in sources:
+            files, located = _locate(spark, source)
+            with closing(files.open(located)) as content:
+                content.transferTo(stream)
 
 
 def write_json(spark: SparkSession, path: str, value: Any) -> None:

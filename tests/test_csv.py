@@ -1,15 +1,16 @@
 """Reading and writing CSV. All broken lines here are made up for the tests."""
 
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from priceband.sources.csv_files import read_csv, write_csv, write_csv_file
+from priceband.plans.ingestion import read_export
+from priceband.sources.csv_files import MISSING_SPELLINGS, read_csv, write_csv, write_csv_file
 from priceband.sources.deliveries import parse_deliveries
-from tests.support import assert_same_rows, indexed
+from tests.support import assert_same_rows, indexed, session_settings
 
 COLUMNS = {"id": "int", "day": "date", "price": "double"}
 DAY = date(2020, 2, 29)
@@ -84,9 +85,57 @@ def test_doubles_come_back_to_the_last_bit(spark, tmp_path):
     np.testing.assert_array_equal(indexed(back)["value"], values)
 
 
-def test_a_large_table_is_written_in_parts(spark, tmp_path):
+def test_many_parts_become_one_ordered_file_in_the_place_of_a_file_or_folder(spark, tmp_path):
     path = tmp_path / "result.csv"
-    for count, is_file in [(5, True), (50, False), (3, False)]:
-        write_csv_file(spark.range(count), str(path), order_by="id", single_file_rows=10)
-        assert path.is_file() == is_file
-        assert_same_rows(read_csv(spark, str(path), {"id": "bigint"}), spark.range(count))
+    write_csv(spark.range(7), str(path))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        for count in (5000, 3, 0):
+            write_csv_file(spark.range(count).repartition(5), str(path), order_by="id")
+            assert path.read_text().splitlines() == ["id", *map(str, range(count))]
+    (earlier,) = tmp_path.glob("result.csv.*.earlier")
+    assert_same_rows(read_csv(spark, str(earlier), {"id": "bigint"}), spark.range(7))
+
+
+def test_quoted_line_breaks_start_no_row_wherever_a_file_is_split(spark, tmp_path):
+    random = np.random.default_rng(0)
+    notes = ["x" + "".join(random.choice(["\n", "\r\n", '"', ",", "7", "é"], size)) for size in [*range(60), 900]]
+    path = tmp_path / "notes.csv"
+    pd.DataFrame({"note": notes, "again": notes[::-1]}).to_csv(path, index=False, lineterminator="\r\n")
+    path.write_bytes(b"\xef\xbb\xbf" + path.read_bytes() + b'\r\n5" nail')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "250"}):
+        rows = read_csv(spark, str(path), {"n": "bigint", "note": "string", "again": "string"}, numbered=["n"])
+        assert [row[1:] for row in sorted(rows.collect())] == [*zip(notes, notes[::-1]), ('5" nail', None)]
+
+
+@pytest.mark.parametrize(
+    "line, message",
+    [
+        ("1,2020-02-29,2,a,b", "more fields"),
+        ('1,,"2"5,', "badly quoted"),
+        ('1,,,"open\n7,,,', "never closed"),
+        ("1,2020", "day is not a valid date"),
+        ("1,2020-01-05 junk", "day is not a valid date"),
+        ("1,2020-01-05 10:30:00", "day is not a valid date"),
+        ("1,,2.5d", "price is not a valid double"),
+    ],
+)
+def test_a_malformed_record_is_an_error(spark, tmp_path, line, message):
+    (tmp_path / "bad.csv").write_text(f"id,day,price,note\n{line}\n")
+    with pytest.raises(PySparkException, match=message):
+        read_csv(spark, f"{tmp_path}/bad.csv", COLUMNS).collect()
+
+
+def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
+    (tmp_path / "one.csv").write_text("id,day\n1,\n")
+    (tmp_path / "two.csv").write_text("day,id\n,2\n")
+    with pytest.raises(ValueError, match="one header"):
+        read_csv(spark, str(tmp_path), {"id": "int"})
+
+
+def test_exports_keep_times_and_fractions_and_may_spell_a_missing_value_in_any_way(spark, tmp_path):
+    lines = ["dt,n_stores,note", "2020-03-08 02:30:00,2.5,inf", *(",".join([word] * 3) for word in MISSING_SPELLINGS)]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    # In this zone, clocks skipped that hour.
+    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        rows = read_export(spark, f"{tmp_path}/export.csv", {"dt": "date", "n_stores": "bigint", "note": "string"})
+        assert rows.collect() == [(datetime(2020, 3, 8, 2, 30), 2.5, "inf"), *[(None, None, None)] * 19]
