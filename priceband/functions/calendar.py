@@ -3,6 +3,8 @@
 import math
 from collections.abc import Sequence
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,3 +28,10 @@ def weekend_flag(dow: str = "dow", days: Sequence[int] = (5, 6)) -> Column:
 def calendar_cross(dow: str = "dow", month: str = "month") -> Column:
     """One category per weekday and month: ``100 * dow + month``."""
     return F.col(dow).cast("bigint") * 100 + F.col(month)
+
+
+def days_since(origin: date | None, time: str = "dt") -> Column:
+    """The complete 24-hour periods from ``origin`` to a date or a time without zone; negative before it."""
+    elapsed = F.col(time).cast("timestamp_ntz") - F.lit(origin and origin.isoformat()).cast("timestamp_ntz")
+    days = F.extract(F.lit("DAY"), elapsed)
+    return days - (elapsed < F.make_dt_interval(days)).cast("int")

@@ -23,6 +23,9 @@ SMOOTHING = 0.5
 # Relative noise on the leave-one-out codes of training rows, which hides the label in them.
 TRAINING_NOISE = 0.1
 
+# The totals of a category with at most this many values take 128 KB, and are always broadcast.
+FEW_VALUES = 4096
+
 
 def with_categories(df: DataFrame) -> DataFrame:
     """Add ``dow_month``, the one category that the tables do not hold."""
@@ -33,6 +36,10 @@ def code_names(categories: Sequence[str], kinds: Sequence[str] = ("te", "loo"))
     return [f"{category}_{kind}" for kind in kinds for category in categories]
 
 
+def total_names(category: str) -> tuple[str, str]:
+    return f"_{category}_rows", f"_{category}_sum"
+
+
 def category_values(df: DataFrame, categories: Sequence[str], *kept: str) -> DataFrame:
     """One row per input row and category, as ``column_name`` and ``category_value``."""
     values = df.select(*kept, *(F.col(category).cast("bigint") for category in categories))
@@ -104,13 +111,18 @@ class CategoryEncoder:
         """Encode new rows: ``_te`` as in the history, ``_loo`` as the plain mean."""
         return self._encode(df, None)
 
+    def totals_of(self, category: str) -> DataFrame:
+        """One category's totals. Rows that already have these columns are encoded without a join for it."""
+        table = self.totals.where(F.col("column_name") == category)
+        return table.select("category_value", "n_rows", "target_sum").toDF(category, *total_names(category))
+
     def _encode(self, df: DataFrame, own_target: Column | None) -> DataFrame:
         rows, codes = df, {}
         for category, size in self.value_counts.items():
-            count, total = f"_{category}_rows", f"_{category}_sum"
-            table = self.totals.where(F.col("column_name") == category)
-            table = table.select("category_value", "n_rows", "target_sum").toDF(category, count, total)
-            rows = Lookup(table, [category], size, match_nulls=True).attach(rows)
+            count, total = total_names(category)
+            if count not in df.columns:
+                totals = Lookup(self.totals_of(category), [category], size, match_nulls=True, broadcast_rows=FEW_VALUES)
+                rows = totals.attach(rows)
             codes[f"{category}_te"] = self._smoothed_mean(F.col(count), F.col(total))
             codes[f"{category}_loo"] = self._plain_mean(F.col(count), F.col(total), own_target)
         return rows.withColumns(codes).select(*df.columns, *code_names(list(self.value_counts)))

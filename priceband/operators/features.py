@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from priceband.functions.calendar import calendar_cross, cyclical_encode, month_bucket, weekend_flag
+from priceband.functions.calendar import calendar_cross, cyclical_encode, days_since, month_bucket, weekend_flag
 from priceband.functions.numeric import finite, guarded_ratio
 from priceband.schema import CATEGORY_LEVELS
 
@@ -30,6 +30,7 @@ INTERACTIONS = {
 
 
 def first_day(df: DataFrame) -> date | None:
+    """The earliest ``dt``, with its time of day if it has one."""
     return df.agg(F.min("dt")).first()[0]
 
 
@@ -40,7 +41,7 @@ def add_calendar_features(df: DataFrame, origin: date | None) -> DataFrame:
         features[f"{prefix}_sin"], features[f"{prefix}_cos"] = cyclical_encode(column, period)
     features["quarter"] = month_bucket()
     features["is_weekend"] = weekend_flag()
-    features["days_from_start"] = F.datediff("dt", F.lit(origin).cast("date"))
+    features["days_from_start"] = days_since(origin)
     features["dow_month"] = calendar_cross()
     return df.withColumns(features)
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +17,16 @@ from priceband.storage import materialize
 class Lookup:
     """A counted table of fixed-width values with one row per key, ready to attach to other rows.
 
-    It is broadcast if it is within ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is joined
-    through a shuffle in which the hot keys are salted.
+    It is broadcast if it has at most ``broadcast_rows`` rows or is within the session's
+    ``spark.sql.autoBroadcastJoinThreshold``. Otherwise it is joined through a shuffle in which the hot
+    keys are salted.
     """
 
     table: DataFrame
     keys: Sequence[str]
     n_rows: int
     match_nulls: bool = False
+    broadcast_rows: int = 0
 
     @classmethod
     def of(cls, table: DataFrame, keys: Sequence[str], match_nulls: bool = False) -> "Lookup":
@@ -35,14 +37,17 @@ class Lookup:
     def select(self, *values: str) -> "Lookup":
         return replace(self, table=self.table.select(*self.keys, *values))
 
-    def attach(self, rows: DataFrame, row_key: str = "row_id", hot_rows: int = HOT_ROWS) -> DataFrame:
+    def attach(
+        self, rows: DataFrame, row_key: str = "row_id", hot_rows: int = HOT_ROWS, hot: Mapping[int, int] | None = None
+    ) -> DataFrame:
         """Add the table's values to ``rows``, null where a row has no match.
 
-        ``row_key`` tells the rows of one key apart, so that they can be salted repeatably.
+        ``row_key`` tells the rows of one key apart, so that they can be salted repeatably. Passing
+        their ``hot_keys`` as ``hot`` saves a pass over the rows.
         """
         if self._fits_broadcast():
             return self._join(rows, F.broadcast(self.table), self.keys)
-        hot = hot_keys(rows, self.keys, hot_rows)
+        hot = hot_keys(rows, self.keys, hot_rows) if hot is None else hot
         if not hot:
             return self._join(rows, self.table.hint("merge"), self.keys)
 
@@ -75,7 +80,7 @@ class Lookup:
 
     def _fits_broadcast(self) -> bool:
         row_bytes = 8 * (len(self.table.columns) + 1)
-        return self.n_rows * row_bytes <= _broadcast_limit(self.table.sparkSession)
+        return self.n_rows <= max(self.broadcast_rows, _broadcast_limit(self.table.sparkSession) // row_bytes)
 
     def _join(self, rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
         twins = {key: f"_lookup_{key}" for key in keys}

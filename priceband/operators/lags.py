@@ -1,6 +1,6 @@
 """Earlier values of a product: row lags in the history, last known values for scoring rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,14 +31,15 @@ def add_lags(
     group: str = "product_id",
     order: Sequence[str] = TIME_ORDER,
     hot_rows: int = HOT_ROWS,
+    hot: Mapping[int, int] | None = None,
 ) -> DataFrame:
     """Add each value as it was ``lag`` rows, not days, earlier in the row's group.
 
     One shuffle serves all lags. A hot group is cut into consecutive slices, and each slice borrows
     the last rows of the one before it. Rows without a group get null lags, and non-finite doubles
-    become null.
+    become null. ``hot`` are the group's ``hot_keys``, if they are known.
     """
-    slices = Slices.fit(df, group, order, hot_rows, min_rows=max(lags))
+    slices = Slices.fit(df, group, order, hot_rows, max(lags), hot)
     rows = finite_doubles(df).withColumns(
         {"_slice": slices.index if slices else F.lit(0), "_borrowed": F.lit(False)}
     )
@@ -65,23 +66,26 @@ def revised_lags(history: DataFrame, is_new: Column) -> DataFrame:
     Those are the days with new rows and the days that begin within the longest lag after them. Only
     they, and the days they look back to, are sorted again.
     """
-    keys, reach = ["product_id", "dt"], max(LAGS)
-    touched = Lookup.of(history.where(is_new).select("product_id").distinct(), ["product_id"], match_nulls=True)
-    rows = touched.matching(history)
-    days = rows.groupBy(*keys).agg(F.count("*").alias("size"), F.bool_or(is_new).alias("has_new"))
+    keys = ["product_id", "dt"]
+    days = history.groupBy(*keys).agg(F.count("*").alias("size"), F.bool_or(is_new).alias("has_new"))
+    needed = Lookup.of(periods_in_reach(days, "dt").select(*keys, "revised"), keys, match_nulls=True)
+    context = materialize(needed.attach(history).where("revised IS NOT NULL"))
+    return add_lags(context).where("revised").drop("revised")
+
+
+def periods_in_reach(periods: DataFrame, period: str) -> DataFrame:
+    """Of products' periods, each with its ``size``, those within the longest lag of one that ``has_new`` rows.
 
-    # The calendar bounds these windows: they see one row per day of a product.
+    They are ``revised`` if they have such rows or follow them, and are otherwise only looked back to.
+    """
+    # The calendar bounds these windows: they see one row per period of a product.
     by_product = Window.partitionBy("product_id")
-    directions = {"revised": F.asc_nulls_last("dt"), "looked_at": F.desc_nulls_first("dt")}
-    for name, order in directions.items():
+    for name, order in {"revised": F.asc_nulls_last(period), "looked_at": F.desc_nulls_first(period)}.items():
         so_far = by_product.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         last_new_end = F.max(F.when(F.col("has_new"), F.col("end"))).over(so_far)
-        rows_between = F.col("end") - F.col("size") - last_new_end
-        days = days.withColumn("end", F.sum("size").over(so_far)).withColumn(name, holds(rows_between < reach))
-
-    needed = Lookup.of(days.where("revised OR looked_at").select(*keys, "revised"), keys, match_nulls=True)
-    context = materialize(needed.attach(history).where("revised IS NOT NULL"))
-    return add_lags(context).where("revised").drop("revised")
+        in_reach = holds(F.col("end") - F.col("size") - last_new_end < max(LAGS))
+        periods = periods.withColumn("end", F.sum("size").over(so_far)).withColumn(name, in_reach)
+    return periods.where("revised OR looked_at").drop("end", "looked_at")
 
 
 def last_value_aggregates(values: Sequence[str] = TRACKED) -> list[Column]:

@@ -1,7 +1,7 @@
 """Tools for tables in which one key may hold a large share of all rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -56,13 +56,14 @@ class Slices:
         order: Sequence[str],
         hot_rows: int = HOT_ROWS,
         min_rows: int = 1,
+        hot: Mapping[int, int] | None = None,
     ) -> "Slices | None":
         """Choose the cuts from a sample, as a range partitioner does; None if no key is hot.
 
         ``order`` must be unique within a key. A slice in the middle of a key holds at least
-        ``min_rows`` rows, because that many sampled rows lie in it.
+        ``min_rows`` rows, because that many sampled rows lie in it. ``hot`` are the ``hot_keys``, if known.
         """
-        hot = hot_keys(df, [key], hot_rows)
+        hot = hot_keys(df, [key], hot_rows) if hot is None else hot
         if not hot:
             return None
         is_hot = key_hash([key]).isin(list(hot))
