@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from priceband.operators.encoding import CategoryEncoder, category_totals, with_categories
-from priceband.operators.lags import LAG_FEATURES, add_lags, last_value_aggregates, revised_lags
+from priceband.operators.lags import LAG_FEATURES, last_value_aggregates, revised_lags
 from priceband.operators.missing import priced_rows
 from priceband.operators.profiles import product_rows, running_profiles
 from priceband.schema import TRACKED
-from priceband.sources.batch_tables import AppendTable, UpsertTable
+from priceband.sources.batch_tables import UpsertTable
+from priceband.sources.panel_log import PanelLog
 from priceband.sources.tables import stream_table
 from priceband.storage import new_folder
 from priceband.streaming.runner import maintain_aggregate, run_batches
@@ -41,20 +42,22 @@ def stream_category_statistics(spark: SparkSession, data_dir: str, out_dir: str
     return CategoryEncoder.from_totals(stored).statistics().drop("prior", "scoring_code")
 
 
-def stream_lag_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_lag_features(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, n_buckets: int = PanelLog.n_buckets
+) -> DataFrame:
     """Keep the lags of every history row, revising those that a late row shifts.
 
     A late row can land anywhere in its product's past. That past is kept in a table rather than in
-    stream state, where a hot product would have to fit into one task.
+    stream state, where a hot product would have to fit into one task. The table is partitioned by month
+    and by ``n_buckets`` of products, and a batch reads only the partitions within a lag of its rows.
     """
     folder = out_dir or new_folder(spark, "lags")
-    arrived, lags = AppendTable(spark, f"{folder}/rows"), UpsertTable(spark, f"{folder}/lags", ["row_id"])
+    arrived, lags = PanelLog(spark, f"{folder}/arrived", n_buckets), UpsertTable(spark, f"{folder}/lags", ["row_id"])
     keys = ["row_id", "product_id", "dt"]
 
     def revise(rows: DataFrame, batch_id: int) -> None:
-        arrived.append(rows.select(*keys, *TRACKED), batch_id)
-        so_far = arrived.read_batches(range(batch_id + 1))
-        changed = revised_lags(so_far, F.col("batch_id") == batch_id) if batch_id else add_lags(so_far)
+        nearby = arrived.add(rows.select(*keys, *TRACKED), batch_id)
+        changed = revised_lags(nearby, F.col("batch_id") == batch_id)
         lags.upsert(changed.select(*keys, *LAG_FEATURES), batch_id)
 
     run_batches(stream_table(spark, data_dir, "price_history"), folder, revise)

@@ -1,5 +1,6 @@
 """Running a stream over the files that have arrived, with progress that survives a stop."""
 
+import threading
 from collections.abc import Callable
 from typing import Any
 
@@ -9,17 +10,36 @@ from priceband.sources.batch_tables import UpsertTable
 from priceband.sources.tables import write_table
 from priceband.storage import exists, read_json, write_json
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+# A stream copies the session's settings as it starts, so streams take turns to start with their own.
+_STARTING = threading.Lock()
+
 
 def run_batches(
-    stream: DataFrame, folder: str, write_batch: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    folder: str,
+    write_batch: Callable[[DataFrame, int], None],
+    mode: str = "append",
+    state_on_disk: bool = False,
 ) -> None:
     """Pass every new batch and its number to ``write_batch``, then stop.
 
     After a stop, Spark repeats the unfinished batch with the same rows and number. The batch tables
-    replace a batch that is written again, so no row is lost or doubled.
+    replace a batch that is written again, so no row is lost or doubled. With ``state_on_disk``, state
+    is kept in RocksDB instead of the heap, as it must be if its keys never stop growing in number.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{folder}/progress")
-    writer.trigger(availableNow=True).foreachBatch(write_batch).start().awaitTermination()
+    settings = stream.sparkSession.conf
+    with _STARTING:
+        usual = settings.get(_STATE_STORE)
+        settings.set(_STATE_STORE, _ROCKSDB if state_on_disk else usual)
+        try:
+            query = writer.trigger(availableNow=True).foreachBatch(write_batch).start()
+        finally:
+            settings.set(_STATE_STORE, usual)
+    query.awaitTermination()
 
 
 def maintain_aggregate(aggregate: DataFrame, folder: str, name: str, keys: list[str]) -> DataFrame:
