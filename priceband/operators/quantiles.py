@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceband.operators.joins import Lookup
-from priceband.operators.skew import HOT_ROWS
+from priceband.operators.skew import HOT_ROWS, Slices
 from priceband.sources.tables import literal_table
+from priceband.storage import materialize
 
 _BUCKETS_PER_DOUBLING = 64
 _BUCKETS_PER_SPAN = 4096
@@ -118,6 +119,41 @@ def aggregate_with_medians(
     return bracketed.groupBy(*keys).agg(*(_median(column, hot_rows) for column in columns), *others)
 
 
+def medians_of_earlier_periods(
+    df: DataFrame, key: str, period: str, column: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """For each period of a key but its first, ``<column>_median`` over all the key's earlier periods.
+
+    A key's values are sorted once, those of a hot key in consecutive slices. Running counts by slice and
+    period show in which slice, and at which rank there, each median lies. ``df`` has no nulls.
+    """
+    slices = Slices.fit(df, key, [column, "row_id"], hot_rows)
+    entry = F.struct(F.col(column).alias("value"), F.col(period).alias("period"))
+    sliced = df.groupBy(key, (slices.index if slices else F.lit(0)).alias("slice"))
+    sliced = materialize(sliced.agg(F.sort_array(F.collect_list(entry)).alias("entries")))
+
+    counts = sliced.withColumn("period", F.explode("entries.period")).groupBy(key, "slice", "period").count()
+    periods = counts.select(key, "period").distinct()
+    grid = sliced.select(key, "slice").join(periods, key).join(counts, [key, "slice", "period"], "left")
+
+    # The calendar and the number of slices bound these windows.
+    def before(amount: str, within: str, order: str) -> Column:
+        earlier = Window.partitionBy(key, within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        return F.zeroifnull(F.sum(amount).over(earlier))
+
+    total = F.sum("size").over(Window.partitionBy(key, "period"))
+    places = {"below": before("size", "period", "slice"), "total": total}
+    ranks = grid.repartition(key).withColumn("size", before("count", "slice", "period")).withColumns(places)
+    ranks = ranks.withColumn("rank", F.expr("explode(array((total - 1) div 2 - below, total div 2 - below))"))
+    wanted = ranks.where("rank >= 0 AND rank < size").groupBy(key, "slice")
+    wanted = wanted.agg(F.collect_list(F.struct("period", "rank")).alias("wanted"))
+    middle = "filter(entries, entry -> entry.period < w.period)[int(w.rank)].value"
+    middles = sliced.join(wanted, [key, "slice"]).selectExpr(
+        key, f"inline(transform(wanted, w -> struct(w.period AS `{period}`, {middle} AS value)))"
+    )
+    return middles.groupBy(key, period).agg(F.avg("value").alias(f"{column}_median"))
+
+
 def median_brackets(df: DataFrame, keys: Sequence[str], columns: Sequence[str], hot_rows: int) -> Lookup:
     """Per hot group, ``<column>_low`` and ``_high`` around the median, with at most ``hot_rows`` values between."""
     hot = df.groupBy(*keys).agg(F.count("*").alias("_between")).where(F.col("_between") > hot_rows)

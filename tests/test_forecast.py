@@ -1,28 +1,44 @@
 """The learned forecast from end to end. Models have few trees, except where accuracy is the point."""
 
 import json
+import pickle
 from dataclasses import replace
+from datetime import timedelta
+from functools import cache, partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from priceband.cli import main
-from priceband.plans import evaluation, models
+from priceband.operators.boosting import histograms
+from priceband.operators.boosting.binning import Router
+from priceband.operators.boosting.passes import Passes
+from priceband.operators.boosting.training import Schedule
+from priceband.operators.forecaster import Forecaster, ForecastSettings
+from priceband.operators.intervals import InvalidIntervals
+from priceband.plans import evaluation, models, tuning
 from priceband.plans.forecast import forecast_intervals
 from priceband.schema import ALPHAS, PRICES
+from priceband.sources.tables import read_history
 from tests import brute_force
 from tests.odd_tables import HOT_PRODUCT
 from tests.support import indexed, priced_history, read_arrow
 
+FEW_TREES = ForecastSettings(rounds=24)
+
 
 def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir, tmp_path):
     history = read_arrow(small_dir, "price_history").to_pandas()
     scoring = read_arrow(small_dir, "scoring_rows").to_pandas().set_index("row_id").sort_index()
-    history.drop(columns="row_id").iloc[:, ::-1].to_csv(tmp_path / "train.csv", index=False)
-    scoring.to_csv(tmp_path / "test.csv")
+    history["dt"] = pd.to_datetime(history["dt"]) + pd.to_timedelta(history["row_id"] % 1440, "min")
+    history = history.assign(n_stores=history["n_stores"] / 4, note="two\n7,lines")
+    history.drop(columns="row_id").iloc[:, ::-1].to_csv(tmp_path / "train.csv", index=False, na_rep="#N/A")
+    scoring.to_csv(tmp_path / "test.csv", na_rep="None")
     results = tmp_path / "new" / "results"
-    assert main(["forecast", str(tmp_path), str(results), "--rounds", "32", "--trees-per-pass", "16"]) == 0
+    assert main(["forecast", str(tmp_path), str(results), "--rounds", "32"]) == 0
 
     submission = pd.read_csv(results / "submission.csv", index_col="row_id")
     assert list(submission) == list(PRICES) and list(submission.index) == list(scoring.index)
@@ -32,6 +48,8 @@ def test_the_command_line_turns_two_csv_files_into_a_submission(spark, small_dir
     width, known = submission["price_p95"] - submission["price_p05"], usual_width.notna()
     assert (width >= 0.1 - 1e-9).all() and (width <= np.maximum(3 * usual_width, 0.1) + 1e-9)[known].all()
     assert (~known).any() and np.allclose(submission[~known], submission[known].median())
+    trained = pd.read_parquet(products.with_name("training_table"))
+    assert trained["dt"].dt.minute.any() and (trained["n_stores"] % 1).any()
 
     report = json.loads((results / "report.json").read_text())
     assert report["feature_count"] == 35 + report["component_count"] and 5 <= report["cluster_count"] <= 14
@@ -69,6 +87,81 @@ def test_the_full_forecast_beats_a_constant_on_held_out_days(spark, small_dir, m
         assert brute_force.pinball(actual, known[price], alpha) < 0.8 * brute_force.pinball(actual, constant, alpha)
 
 
+def test_a_hold_out_of_only_unknown_products_is_an_error(spark, small_dir, tmp_path):
+    history = priced_history(small_dir).dropna(subset="dt").reset_index()
+    history.loc[history["dt"] > history["dt"].max() - timedelta(28), "product_id"] = -1
+    schema = read_arrow(small_dir, "price_history").schema
+    pq.write_table(pa.Table.from_pandas(history, schema), tmp_path / "price_history.parquet")
+    with pytest.raises(InvalidIntervals, match="missing_rows"):
+        evaluation.holdout_backtest(spark, str(tmp_path), settings=ForecastSettings(rounds=1))
+    for job in (tuning.feature_importance, tuning.tune_boosting):
+        with pytest.raises(ValueError, match="No product"):
+            job(spark, str(tmp_path))
+
+
+def test_two_origins_share_one_fit_and_restarting_is_the_plain_backtest(spark, small_dir, tmp_path):
+    rows = indexed(evaluation.shared_origin_backtest(spark, small_dir, str(tmp_path), FEW_TREES), "origin", "row_id")
+    differences = json.loads((tmp_path / "report.json").read_text())["shared_minus_restart"]
+    plain = indexed(evaluation.holdout_backtest(spark, small_dir, str(tmp_path), FEW_TREES))
+    restart, shared, days = rows.loc["restart"], rows.loc["shared"], pd.to_datetime(priced_history(small_dir)["dt"])
+    assert restart[list(plain)].equals(plain)
+    for origin, first_day in [(restart, days[plain.index].min()), (shared, days.min())]:
+        assert list(origin["days_from_start"]) == list((days[plain.index] - first_day).dt.days)
+        loss = brute_force.pinball(origin["actual_p05"], origin["price_p05"], 0.05)
+        np.testing.assert_allclose(origin["loss_p05"], loss)
+    np.testing.assert_allclose(shared["loss_p95"] - restart["loss_p95"], differences["loss_p95"])
+
+
+def test_shuffling_a_price_feature_costs_most_and_a_constant_one_nothing(spark, small_dir):
+    rows = indexed(tuning.feature_importance(spark, small_dir, settings=FEW_TREES), "target", "feature")
+    assert len(rows) == 72 and rows["n_rows"].nunique() == 1
+    np.testing.assert_allclose(rows["importance"], rows["shuffled_loss"] - rows["base_loss"])
+    for price in PRICES:
+        importance = rows.loc[price]["importance"]
+        assert importance.idxmax().startswith(("price_", "pca_cat")) and importance.max() > 0
+        assert importance["holiday_flag"] == pytest.approx(0, abs=1e-4)
+
+
+def test_tuning_stores_the_models_with_the_least_held_out_loss(spark, small_dir, tmp_path):
+    rows = tuning.tune_boosting(spark, small_dir, str(tmp_path), FEW_TREES, depths=[1, 4], every=8).toPandas()
+    assert len(rows) == 2 * 2 * 4
+    history = priced_history(small_dir).dropna(subset="dt")
+    is_held_out = history["dt"] > history["dt"].max() - timedelta(28)
+    earlier = history[~is_held_out]
+    judged = history[is_held_out & history["product_id"].isin(earlier["product_id"].dropna())]
+    assert set(zip(rows["train_rows"], rows["holdout_rows"])) == {(len(earlier), len(judged))}
+
+    stored = Forecaster.load(spark, str(tmp_path))
+    predicted = indexed(stored.predict(read_history(spark, small_dir), judged["dt"].min())).loc[judged.index]
+    for model, (price, own) in zip(stored.ensemble.models, rows.groupby("target"), strict=True):
+        (winner,) = own[own["chosen"]].itertuples()
+        assert (model.params.max_depth, model.params.rounds) == (winner.max_depth, winner.rounds)
+        guesses = earlier[price].quantile(ALPHAS[price]), predicted[f"{price}_pred"]
+        losses = [brute_force.pinball(judged[price], guess, ALPHAS[price]) for guess in guesses]
+        assert losses == pytest.approx([own["holdout_loss"].iloc[0], own["holdout_loss"].min()])
+
+
+def test_overlapping_trees_stay_within_five_percent_of_sequential_boosting(spark, medium_dir, monkeypatch):
+    params = replace(models.UPPER_PRICE_MODEL, rounds=100)
+    overlapping = indexed(models.boosting_loss_curve(spark, medium_dir, params), "round_no")["loss"]
+
+    # The sequential run would take 700 passes, so its counting is done here, on the rows as one block.
+    def advance_here(passes, blocks, recent, growing):
+        bins, draws, residuals = pickle.loads(block_of(blocks))
+        router = Router(passes.binning.sizes, bins, (tree.splits for tree in [*recent, *growing]))
+        left = residuals[0] - sum(tree.leaves[router.nodes(tree.splits)] for tree in recent)
+        (tree,) = growing
+        request = tree.request(params, len(bins))
+        counts = histograms.count(request, passes.binning.sizes, bins, draws, left, router.nodes(tree.splits))
+        return [histograms.decide(tree, params, passes.binning, request, counts)]
+
+    block_of = cache(lambda blocks: blocks.first().payload)
+    monkeypatch.setattr(Passes, "advance", advance_here)
+    monkeypatch.setattr(models, "train", partial(models.train, schedule=Schedule(overlap=False)))
+    sequential = indexed(models.boosting_loss_curve(spark, medium_dir, params), "round_no")["loss"]
+    np.testing.assert_allclose(overlapping[[50, 100]], sequential[[50, 100]], rtol=0.05)
+
+
 def test_a_single_full_model_is_calibrated(spark, small_dir):
     curve = indexed(models.boosting_loss_curve(spark, small_dir), "round_no")
     assert len(curve) == 801 and curve["loss"][::100].is_monotonic_decreasing
