@@ -33,6 +33,11 @@ def newest_updates(updates: DataFrame) -> DataFrame:
     return newest_per_key(keyed, PRODUCT_DAY, "update_id")
 
 
+def touched_products(updates: DataFrame) -> DataFrame:
+    """The products that have an update which can be merged."""
+    return updates.where(has_product_day()).select("product_id").distinct()
+
+
 def with_origin(rows: DataFrame, origin: str, id_column: str) -> DataFrame:
     """The data columns, led by ``origin`` and ``origin_id``, which say where a row came from."""
     source = [F.lit(origin).alias("origin"), F.col(id_column).alias("origin_id")]
