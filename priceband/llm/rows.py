@@ -3,6 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from priceband.operators.ranks import with_total_before
+from priceband.operators.skew import HOT_ROWS, MAX_HOT_KEYS
+from priceband.storage import materialize
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -35,16 +39,27 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def with_results(rows: DataFrame, key: Column, results: DataFrame, count_up: str | None = None) -> DataFrame:
+def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     """Give each row the columns that ``results`` holds for its ``key``, or nulls.
 
-    ``results`` has at most one row for each value of its column ``key``. The result column named by ``count_up``
-    rises by one from row to row of the same key, which gives repeated rows consecutive numbers.
+    ``results`` has at most one row for each value of its column ``key``.
     """
     key_name, values = unused_name(rows, "key"), unused_name(rows, "values")
-    names = [name for name in results.columns if name != "key"]
-    packed = results.select(F.col("key").alias(key_name), F.struct(*names).alias(values))
-    columns = {name: F.col(values)[name] for name in names}
-    if count_up:
-        columns[count_up] += F.row_number().over(Window.partitionBy(key_name).orderBy(key_name)) - 1
-    return rows.withColumn(key_name, key).join(packed, key_name, "left").withColumns(columns).drop(key_name, values)
+    packed = results.select("key", F.struct(*results.drop("key").columns)).toDF(key_name, values)
+    joined = rows.withColumn(key_name, key).join(packed, key_name, "left")
+    return with_fields(joined, F.col(values)).drop(key_name, values)
+
+
+def with_copy_numbers(rows: DataFrame, key: str, name: str, counts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Number the rows that are equal in the column ``key`` from 0. ``counts`` has each ``key`` and its ``count``.
+
+    Nothing tells such rows apart, so those of a hot key are first stored with their places in the input.
+    """
+    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(key)).cast("long") - 1)
+    hot = counts.where(F.col("count") > hot_rows).orderBy(F.desc("count")).select("key").take(MAX_HOT_KEYS)
+    if not hot:
+        return numbered
+    is_hot = F.col(key).isin([value for (value,) in hot])
+    placed = rows.where(is_hot).select(key, F.monotonically_increasing_id(), F.struct("*")).toDF("key", "place", "row")
+    in_ranges = with_total_before(materialize(placed), "number", F.lit(1), ["place"], within="key")
+    return numbered.where(~is_hot).union(in_ranges.select("row.*", in_ranges["number"]))

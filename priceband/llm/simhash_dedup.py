@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from priceband.llm.batches import ranges, segment_sums, split_words, text_slices, unpack
@@ -87,7 +87,8 @@ def drop_near_duplicates(
     if repeated.isEmpty():
         return singles.drop(copy)
     chosen = with_results(docs, key, repeated).dropna(subset=copy)
-    return singles.union(with_results(chosen, key, repeated, count_up=copy).where(F.col(copy) == 0)).drop(copy)
+    numbered = chosen.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
+    return singles.union(numbered.where(F.col(copy) == 1)).drop(copy)
 
 
 def group_fingerprints(
