@@ -203,8 +203,8 @@ class _Interval:
         return [_Interval(*(column[half] for column in vars(self).values())) for half in halves]
 
 
-def _links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float) -> Iterator[np.ndarray]:
-    """The links from a node of ``left`` to a later node of ``right``, as pairs of rows."""
+def _links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float) -> Iterator[tuple[np.ndarray, ...]]:
+    """Nodes of ``left``, nodes of ``right``, and a matrix that marks the links from the one to a later other."""
     gaps = np.maximum(left.points.min(0) - right.points.max(0), right.points.min(0) - left.points.max(0))
     if left.nodes[0] >= right.nodes[-1] or np.linalg.norm(gaps.clip(0)) > epsilon:
         return
@@ -215,14 +215,15 @@ def _links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float)
         return
 
     cosines = left.units @ right.units.T
-    one, other = np.divmod(np.flatnonzero(cosines >= min_cosine - _SLACK), len(right.nodes))
-    linked = left.nodes[one] < right.nodes[other]
+    linked = cosines >= min_cosine - _SLACK
+    if not linked.any():
+        return
+    linked &= left.nodes[:, None] < right.nodes
     # Close calls are settled pair by pair, so that the answer does not depend on the shape of the product.
-    for pair in np.flatnonzero(linked & (cosines[one, other] < min_cosine + _SLACK)):
-        x, y = left.vectors[one[pair]], right.vectors[other[pair]]
-        linked[pair] = math.fsum(x * y) / math.sqrt(math.fsum(x * x) * math.fsum(y * y)) >= min_cosine
-    if linked.any():
-        yield np.stack([left.nodes[one[linked]], right.nodes[other[linked]]])
+    for one, other in np.argwhere(linked & (cosines < min_cosine + _SLACK)):
+        x, y = left.vectors[one], right.vectors[other]
+        linked[one, other] = math.fsum(x * y) / math.sqrt(math.fsum(x * x) * math.fsum(y * y)) >= min_cosine
+    yield left.nodes, right.nodes, linked
 
 
 def _summarize_links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float) -> pa.RecordBatch:
@@ -230,9 +231,11 @@ def _summarize_links(left: _Interval, right: _Interval, min_cosine: float, epsil
     nodes, positions = np.unique(np.concatenate([left.nodes, right.nodes]), return_index=True)
     copies = np.concatenate([left.copies, right.copies])[positions]
     roots, partners = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for links in _links(left, right, min_cosine, epsilon):
-        one, other = np.searchsorted(nodes, links)
-        np.add.at(partners, one, copies[other])
-        np.add.at(partners, other, copies[one])
-        merge_links(roots, one, other)
+    for left_nodes, right_nodes, linked in _links(left, right, min_cosine, epsilon):
+        rows, columns = nodes.searchsorted(left_nodes), nodes.searchsorted(right_nodes)
+        partners[rows] += linked @ copies[columns]
+        partners[columns] += copies[rows] @ linked
+        # In a dense group, nearly all links join nodes that are already known to belong together.
+        one, other = np.nonzero(linked & (roots[rows, None] != roots[columns]))
+        merge_links(roots, rows[one], columns[other])
     return pa.record_batch({"node": nodes, "other": nodes[roots], "partners": partners}).filter(partners > 0)
