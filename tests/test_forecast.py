@@ -5,6 +5,7 @@ import pickle
 from dataclasses import replace
 from datetime import timedelta
 from functools import cache, partial
+from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from priceband.cli import main
-from priceband.operators.boosting import histograms
+from priceband.operators.boosting import histograms, training
 from priceband.operators.boosting.binning import Router
 from priceband.operators.boosting.passes import Passes
 from priceband.operators.boosting.training import Schedule
@@ -155,8 +156,13 @@ def test_overlapping_trees_stay_within_five_percent_of_sequential_boosting(spark
         counts = histograms.count(request, passes.binning.sizes, bins, draws, left, router.nodes(tree.splits))
         return [histograms.decide(tree, params, passes.binning, request, counts)]
 
+    def passes_here(*settings):
+        real = Passes(*settings)
+        here = partial(advance_here, real)
+        return SimpleNamespace(params=real.params, pack=real.pack, stored=real.stored, advance=here)
+
     block_of = cache(lambda blocks: blocks.first().payload)
-    monkeypatch.setattr(Passes, "advance", advance_here)
+    monkeypatch.setattr(training, "Passes", passes_here)
     monkeypatch.setattr(models, "train", partial(models.train, schedule=Schedule(overlap=False)))
     sequential = indexed(models.boosting_loss_curve(spark, medium_dir, params), "round_no")["loss"]
     np.testing.assert_allclose(overlapping[[50, 100]], sequential[[50, 100]], rtol=0.05)
