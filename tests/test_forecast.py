@@ -161,7 +161,7 @@ def test_overlapping_trees_stay_within_five_percent_of_sequential_boosting(spark
         here = partial(advance_here, real)
         return SimpleNamespace(params=real.params, pack=real.pack, stored=real.stored, advance=here)
 
-    block_of = cache(lambda blocks: blocks.first().payload)
+    block_of = cache(lambda blocks: blocks.table.first().payload)
     monkeypatch.setattr(training, "Passes", passes_here)
     monkeypatch.setattr(models, "train", partial(models.train, schedule=Schedule(overlap=False)))
     sequential = indexed(models.boosting_loss_curve(spark, medium_dir, params), "round_no")["loss"]
