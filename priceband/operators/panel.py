@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from priceband.functions.ordering import TIME_ORDER, sort_key
 from priceband.operators.joins import Lookup
+from priceband.operators.ranks import with_total_before
 from priceband.operators.skew import HOT_ROWS, Slices
-from priceband.sources.tables import literal_table
 
 PANEL_ORDER = ("product_id", *TIME_ORDER)
 
@@ -20,8 +20,7 @@ def number_sorted_rows(stored: DataFrame) -> DataFrame:
     """Add ``panel_position`` and ``product_position``, from 1, to a stored ``panel_sort``.
 
     ``stored`` must be the Parquet table as read. A row's position is its index in its file plus
-    the sizes of the files before it, so the rows are not sorted again. Like Spark's own file listing,
-    this collects one entry per file.
+    the sizes of the files before it, so the rows are not sorted again.
     """
     rows = stored.withColumns(
         {"_file": F.xxhash64("_metadata.file_name"), "_index": F.col("_metadata.row_index")}
@@ -30,13 +29,9 @@ def number_sorted_rows(stored: DataFrame) -> DataFrame:
         F.min(F.when(F.col("_index") == 0, sort_key(PANEL_ORDER))).alias("start"),
         F.count("*").alias("size"),
     )
-    starts, position = [], 1
-    for file, size in files.orderBy("start").select("_file", "size").collect():
-        starts.append((file, position))
-        position += size
-    start_table = literal_table(stored.sparkSession, starts, "_file bigint, _start bigint")
-    numbered = Lookup(start_table, ["_file"], len(starts)).attach(rows)
-    numbered = numbered.withColumn("panel_position", F.col("_start") + F.col("_index"))
+    starts = with_total_before(files, "_start", "size", ["start"]).select("_file", "_start")
+    numbered = Lookup.of(starts, ["_file"]).attach(rows)
+    numbered = numbered.withColumn("panel_position", F.col("_start") + F.col("_index") + 1)
 
     firsts = numbered.groupBy("product_id").agg(F.min("panel_position").alias("_first"))
     numbered = Lookup.of(firsts, ["product_id"], match_nulls=True).attach(numbered)

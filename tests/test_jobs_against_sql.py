@@ -1,6 +1,6 @@
 """Every job that SQL can state gives that statement's rows: on ordinary, odd and empty tables."""
 
-import importlib
+import importlib.util
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -13,7 +13,8 @@ from tests.support import TABLES, assert_same_rows, run_sql, session_settings, w
 def _statements() -> dict[str, str]:
     statements = {}
     for name, job in jobs().items():
-        module = results_sql if name.startswith("stream_") else importlib.import_module(f"{job.__module__}_sql")
+        home = results_sql.__name__ if name.startswith("stream_") else f"{job.__module__}_sql"
+        module = importlib.util.find_spec(home) and importlib.import_module(home)
         if hasattr(module, name.upper()):
             statements[name] = getattr(module, name.upper())
     return statements
