@@ -1,12 +1,19 @@
 """Connected components of near-duplicate links, for components of any size and shape."""
 
+from collections.abc import Iterator
+from itertools import batched
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.operators.joins import Lookup
 from priceband.storage import materialize
 
+# Arrow batches of links that a task contracts together.
+_BATCHES_AT_ONCE = 64
+
 
 def label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Replace the ``smallest_id`` of each ``node`` by the smallest one in its component.
@@ -33,11 +40,12 @@ def merge_links(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
 def _stars(links: DataFrame) -> DataFrame:
     """Every linked node but the smallest of its component (``high``), with that smallest node (``low``).
 
-    Alternates the large-star and small-star steps of Kiveris et al. (2014), which shorten a chain by half in
-    each turn and never add links. Hubs are pre-aggregated and joined with salt.
+    Tasks first contract the links that they hold. Then the large-star and small-star steps of Kiveris et al. (2014)
+    alternate, which shorten a chain by half in each turn and never add links. Hubs are pre-aggregated and joined
+    with salt.
     """
     edges = links.select(F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low"))
-    edges = materialize(edges.where("high != low").distinct())
+    edges = materialize(edges.where("high != low").distinct().mapInArrow(_contract, edges.schema).distinct())
     while not _are_stars(edges):
         lifted = _lowest_neighbours(edges, "low").attach(edges, "high")
         edges = materialize(lifted.select("high", F.coalesce("lowest", "low").alias("low")).distinct())
@@ -46,6 +54,15 @@ def _stars(links: DataFrame) -> DataFrame:
     return edges
 
 
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a bounded number of links at a time by the stars that connect the same nodes."""
+    for edges in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+        nodes, ends = np.unique([edges["high"].to_numpy(), edges["low"].to_numpy()], return_inverse=True)
+        roots = np.arange(len(nodes))
+        merge_links(roots, *ends.reshape(2, -1))
+        yield pa.record_batch({"high": nodes, "low": nodes[roots]}).filter(nodes != nodes[roots])
+
+
 def _lowest_neighbours(edges: DataFrame, key: str) -> Lookup:
     return Lookup.of(edges.groupBy("high").agg(F.min("low")).toDF(key, "lowest"), [key])
 
