@@ -50,7 +50,7 @@ class Framing:
     """
 
     min_revisit_bytes: int = 0
-    segment_bytes: int = 32 << 10
+    segment_bytes: int = 16 << 10
     chunk_bytes: int = 4 << 10
     gzip_level: int = 1
 
@@ -198,8 +198,8 @@ def _records(capture: dict, date: str, framing: Framing) -> Iterator[bytes]:
     first = {"WARC-Record-ID": origin, **common, "WARC-Page-ID": escaped(page["id"])}
     first["WARC-Payload-Digest"] = digest_label(capture["sha1"] or hashlib.sha1(capture["payload"]).digest())
     if capture["original"]:
-        reference = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(capture["original"])}
-        yield format_record({"WARC-Type": "revisit", **first, **reference}, b"")
+        pointer = {"WARC-Profile": REVISIT_PROFILE, "WARC-Refers-To": record_id(capture["original"])}
+        yield format_record({"WARC-Type": "revisit", **first, **pointer}, b"")
         return
 
     block = format_response(capture["payload"], framing.chunk_bytes)
