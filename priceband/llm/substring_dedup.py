@@ -30,12 +30,18 @@ from priceband.operators.joins import Lookup
 _CHUNK_BYTES = 6 << 20
 _BUCKET_BYTES = 2 << 20
 
+# The documents that start within this many addresses have their windows extended together.
+_REGION_WORDS = 1 << 18
+
 # An address is the number of the input partition, followed by this many bits that count its words.
 _PARTITION_BITS = 38
 
 # Odd multipliers of the two hashes of a window: one chooses its bucket, the other stands for it there.
 _BUCKET_MIX, _DIGEST_MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 
+# A seed window travels as 48 bits of its hash.
+_DIGEST = np.dtype([("low", "<u4"), ("high", "<u2")])
+
 _DOCUMENT = ("id", "key", "base")
 
 
@@ -104,13 +110,15 @@ def _seed_runs(texts: DataFrame, length: int) -> DataFrame:
     """The runs of all repeated windows of the first length.
 
     A chunk of documents sends each of its distinct windows once to a bucket, so a common phrase makes no bucket
-    hot. Buckets reply only about windows that several chunks sent. Their number grows with the corpus, which keeps
-    the chance that a window meets another with its 64-bit digest below 1e-13 at any size.
+    hot. Buckets reply only about windows that several chunks sent. Their number grows with the corpus, so at any
+    size about one seed window in a billion meets another with its digest. Even that removes nothing, unless all
+    other words of a full window around the two are equal as well.
     """
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
     n_buckets = max(math.ceil(n_bytes / _BUCKET_BYTES), shuffle_partitions(texts.sparkSession))
     id_type = texts.schema["id"].dataType.simpleString()
-    message = f"chunk long, offsets binary, values binary, documents array<struct<id: {id_type}, key: binary, base: long>>"
+    document = f"id {id_type}, key binary, base long"
+    message = f"chunk long, offsets binary, values binary, documents array<struct<{document}>>"
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk = TaskContext.get().partitionId() << _PARTITION_BITS
@@ -122,8 +130,7 @@ def _seed_runs(texts: DataFrame, length: int) -> DataFrame:
     # The sort makes a repeated task hand out the same addresses as its first attempt.
     sent = texts.sortWithinPartitions("key").mapInArrow(send, f"{message}, bucket long")
     replies = sent.groupBy("bucket").applyInArrow(_name_shared_windows, message)
-    runs = f"id {id_type}, key binary, base long, address long, size long, name long"
-    return replies.groupBy("chunk").applyInArrow(_chunk_runs, runs)
+    return replies.groupBy("chunk").applyInArrow(_chunk_runs, f"{document}, address long, size long, name long")
 
 
 def _chunk_messages(batch: pa.RecordBatch, chunk: int, length: int, n_buckets: int) -> tuple[list[pa.RecordBatch], int]:
@@ -138,7 +145,7 @@ def _chunk_messages(batch: pa.RecordBatch, chunk: int, length: int, n_buckets: i
     hashes = hashes[coded.indices.to_numpy()]
     bases = np.cumsum(counts) - counts
     offsets = ranges(bases, np.maximum(counts - length + 1, 0)).astype(np.int32)
-    digests = _window_hashes(hashes, length, _DIGEST_MIX)[offsets]
+    digests = _window_hashes(hashes, length, _DIGEST_MIX)[offsets] >> np.uint64(16)
     back = (offsets - _lowest_of_equal(digests, offsets)[0]).astype(np.int64)
 
     documents = pa.StructArray.from_arrays([batch["id"], batch["key"], pa.array(chunk + bases)], _DOCUMENT)
@@ -149,7 +156,7 @@ def _chunk_messages(batch: pa.RecordBatch, chunk: int, length: int, n_buckets: i
     buckets = _window_hashes(hashes, length, _BUCKET_MIX)[offsets] % np.uint64(n_buckets)
     order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
     starts = group_starts(buckets[order])
-    parts = pack(offsets[order], starts), pack(digests[order], starts)
+    parts = pack(offsets[order], starts), pack(_narrowed(digests[order]), starts)
     sent = _messages(np.full(len(starts), chunk), *parts, pa.nulls(len(starts), documents.type))
     addressed = [
         own.append_column("bucket", pa.array([-1 - chunk])),
@@ -172,6 +179,14 @@ def _window_hashes(word_hashes: np.ndarray, length: int, multiplier: np.uint64)
     return hashes
 
 
+def _narrowed(digests: np.ndarray) -> np.ndarray:
+    return np.rec.fromarrays([digests, digests >> np.uint64(32)], _DIGEST)
+
+
+def _widened(digests: np.ndarray) -> np.ndarray:
+    return digests["high"].astype(np.int64) << 32 | digests["low"]
+
+
 def _lowest_of_equal(digests: np.ndarray, addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each window, the lowest address that has its digest, and whether the digest occurs more than once."""
     order = np.argsort(digests)
@@ -189,7 +204,7 @@ def _name_shared_windows(bucket: pa.Table) -> pa.Table:
         return bucket.drop_columns("bucket")
     offsets, counts = unpack(bucket["offsets"], np.int32)
     chunks = np.repeat(bucket["chunk"].to_numpy(), counts)
-    names, shared = _lowest_of_equal(unpack(bucket["values"], np.uint64)[0], chunks + offsets)
+    names, shared = _lowest_of_equal(_widened(unpack(bucket["values"], _DIGEST)[0]), chunks + offsets)
     starts = group_starts(chunks[shared])
     parts = pack(offsets[shared], starts), pack(names[shared], starts)
     return pa.table(_messages(chunks[shared][starts], *parts, pa.nulls(len(starts), bucket["documents"].type)))
@@ -205,14 +220,20 @@ def _chunk_runs(messages: pa.Table) -> pa.Table:
     names[originals] = chunk + originals
     names[named] = unpack(replies["values"], np.int64)[0]
     names[copies] = names[originals]
-
-    addresses, names = chunk + np.flatnonzero(names >= 0), names[names >= 0]
     documents = pa.Table.from_struct_array(own["documents"][0].values)
+    return _as_runs(documents, chunk + np.flatnonzero(names >= 0), name=names[names >= 0])
+
+
+def _as_runs(documents: pa.Table, addresses: np.ndarray, **names: np.ndarray) -> pa.Table:
+    """Merge windows, by rising address, for as long as they share a document and all their ``names`` count up."""
     owners = np.searchsorted(documents["base"].to_numpy(), addresses, side="right") - 1
-    steps = np.arange(len(addresses))
-    starts = reduce(np.union1d, map(group_starts, (owners, addresses - steps, names - steps)))
-    runs = {"address": addresses[starts], "size": np.diff(starts, append=len(steps)), "name": names[starts]}
-    return pa.table({column: documents[column].take(owners[starts]) for column in _DOCUMENT} | runs)
+    goes_on = np.diff(owners, prepend=-1) == 0
+    for values in (addresses, *names.values()):
+        goes_on &= np.diff(values, prepend=0) == 1
+    starts = np.flatnonzero(~goes_on)
+    runs = {column: documents[column].take(owners[starts]) for column in _DOCUMENT}
+    runs |= {"address": addresses[starts], "size": np.diff(starts, append=len(addresses))}
+    return pa.table(runs | {column: values[starts] for column, values in names.items()})
 
 
 def _extend(runs: DataFrame, step: int, store: Store) -> DataFrame:
@@ -221,18 +242,25 @@ def _extend(runs: DataFrame, step: int, store: Store) -> DataFrame:
     If the names of a pair are also that far apart, its lowest occurrence is that of its first part. This holds
     within any run. Only pairs across the seam between two runs have to be grouped to find their name.
     """
-    inside = runs.where(F.col("size") > step).withColumn("size", F.col("size") - step)
-    tails = runs.withColumn("at", F.expr(f"explode(sequence(greatest(size - {step}, 0), size - 1))"))
-    heads = runs.withColumn("at", F.expr(f"explode(sequence(0, least(size, {step}) - 1))"))
-    tails = tails.selectExpr(*_DOCUMENT, "address + at AS address", "name + at AS first")
-    heads = heads.selectExpr("base", f"address + at - {step} AS address", "name + at AS second")
-    seams = store(tails.join(heads, ["base", "address"]))
-
-    in_step = F.col("second") == F.col("first") + step
-    pairs = seams.where(~in_step).groupBy("first", "second").agg(F.min("address").alias("name"), F.count("*").alias("n"))
-    named = Lookup.of(pairs.where("n > 1").drop("n"), ["first", "second"]).attach(seams, "address")
-    named = named.withColumns({"name": F.when(in_step, F.col("first")).otherwise(F.col("name")), "size": F.lit(1)})
-    return inside.unionByName(named.dropna(subset="name").select(*runs.columns))
+
+    def pair_up(nearby: pa.Table) -> pa.Table:
+        nearby = nearby.sort_by("address")
+        bases, starts, sizes, names = (nearby[column].to_numpy() for column in ("base", "address", "size", "name"))
+        bases, addresses, names = np.repeat(bases, sizes), ranges(starts, sizes), ranges(names, sizes)
+        second = np.minimum(np.searchsorted(addresses, addresses + step), len(addresses) - 1)
+        paired = (addresses[second] == addresses + step) & (bases[second] == bases)
+        return _as_runs(nearby, addresses[paired], name=names[paired], second=names[second[paired]])
+
+    regions = runs.withColumn("region", F.expr(f"base div {_REGION_WORDS}")).groupBy("region")
+    pairs = store(regions.applyInArrow(pair_up, f"{runs.schema.toDDL()}, second long"))
+    in_step = F.col("second") == F.col("name") + step
+    seams = pairs.where(~in_step).withColumn("at", F.expr("explode(sequence(0, size - 1))"))
+    seams = seams.withColumns({column: F.col(column) + F.col("at") for column in ("address", "name", "second")})
+
+    lowest = seams.groupBy("name", "second").agg(F.min("address").alias("lowest"), F.count("*").alias("n"))
+    named = Lookup.of(lowest.where("n > 1").drop("n"), ["name", "second"]).attach(seams, "address")
+    repeated = named.dropna(subset="lowest").select(*_DOCUMENT, "address", F.lit(1), "lowest")
+    return pairs.where(in_step).drop("second").union(repeated)
 
 
 def _pages(runs: DataFrame) -> DataFrame:
