@@ -125,6 +125,13 @@ def test_a_malformed_record_is_an_error(spark, tmp_path, line, message):
         read_csv(spark, f"{tmp_path}/bad.csv", COLUMNS).collect()
 
 
+@pytest.mark.parametrize("note", ["a", '"a\nnot a number,b"'])
+def test_a_filter_never_meets_the_header_or_a_part_of_a_record(spark, tmp_path, note):
+    (tmp_path / "notes.csv").write_text(f"id,note\n1,{note}\n2,c\n")
+    rows = read_csv(spark, f"{tmp_path}/notes.csv", {"id": "bigint"})
+    assert rows.where("id > 1").collect() == rows.join(spark.range(2, 9), "id").collect() == [(2,)]
+
+
 def test_the_files_of_a_folder_must_share_their_header(spark, tmp_path):
     (tmp_path / "one.csv").write_text("id,day\n1,\n")
     (tmp_path / "two.csv").write_text("day,id\n,2\n")
