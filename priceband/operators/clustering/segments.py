@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from priceband.operators.clustering.kmeans import Clustering, best_clusterings, cluster_labels
-from priceband.operators.clustering.silhouette import (
-    mean_silhouette,
-    sampled_silhouettes,
-    silhouette_bounds,
-    silhouettes,
-)
+from priceband.operators.clustering.silhouette import contenders, mean_silhouette, sampled_silhouettes, silhouettes
 from priceband.operators.missing import fill_constant
 from priceband.operators.scaling import Scaler
 from priceband.operators.skew import spread
@@ -30,7 +25,7 @@ AXES = tuple(f"{measure}_z" for measure in MEASURES)
 class SegmentSettings:
     """The count with the greatest exact silhouette wins.
 
-    Ever finer ``silhouette_bounds`` at ``bound_depths`` rule out counts in linear time, until one is
+    Ever finer bounds on the silhouette, at ``bound_depths``, rule out counts in linear time until one is
     left. Counts that even the finest cannot tell apart are scored exactly, which is quadratic in the
     products, or without ``exact_silhouette`` by an estimate.
     """
@@ -76,13 +71,11 @@ def best_separated(
     points: DataFrame, candidates: Sequence[Clustering], settings: SegmentSettings = SegmentSettings()
 ) -> Clustering:
     """The candidate with the greatest mean silhouette, the first on ties."""
-    for depth in settings.bound_depths:
-        if len(candidates) > 1:
-            labels = cluster_labels(candidates, AXES).alias("labels")
-            labelled = materialize(spread(points).select("product_id", *AXES, labels))
-            bounds = silhouette_bounds(labelled, "product_id", AXES, depth)
-            assured = max(low for low, _ in bounds) - 1e-9
-            candidates = [candidate for candidate, (_, high) in zip(candidates, bounds) if high >= assured]
+    if len(candidates) > 1:
+        labels = cluster_labels(candidates, AXES).alias("labels")
+        labelled = materialize(spread(points).select("product_id", *AXES, labels))
+        left = contenders(labelled, "product_id", AXES, len(candidates), settings.bound_depths)
+        candidates = [candidates[number] for number in left]
     if len(candidates) == 1:
         return candidates[0]
     scores = mean_silhouettes(points, candidates, settings.exact_silhouette)

@@ -34,6 +34,9 @@ MAX_CLUSTERS = 1_024
 
 _MIN_BLOCK_POINTS = 1_024
 
+# More than rounding can change a mean of bounds.
+_ROUNDING = 1e-9
+
 
 def silhouettes(points: DataFrame, key: str, columns: Sequence[str], block_points: int = BLOCK_POINTS) -> DataFrame:
     """Per point and ``labeling``: ``label``, ``own_distance``, ``other_distance``, ``silhouette``.
@@ -49,8 +52,7 @@ def silhouettes(points: DataFrame, key: str, columns: Sequence[str], block_point
     def sum_tile(tile: pa.Table) -> pa.Table:
         sides = [tile.filter(pc.equal(tile["block"], block)) for block in tile["block"].unique()]
         sums = np.vstack(_tile_sums(sides, columns, clusters))
-        lists = pa.ListArray.from_arrays(np.arange(len(sums) + 1) * sums.shape[1], sums.ravel())
-        return pa.concat_tables(sides).select([key, "labels", "weight"]).append_column("sums", lists)
+        return pa.concat_tables(sides).select([key, "labels", "weight"]).append_column("sums", _row_lists(sums))
 
     def add_up(parts: pa.Table) -> pa.Table:
         parts = parts.sort_by(key)
@@ -71,7 +73,55 @@ def silhouettes(points: DataFrame, key: str, columns: Sequence[str], block_point
 
 
 def silhouette_bounds(points: DataFrame, key: str, columns: Sequence[str], depth: int) -> list[tuple[float, float]]:
-    """For each labeling of stored points, a range that certainly holds its exact mean silhouette.
+    """For each labeling of stored points, a range that certainly holds its exact mean silhouette."""
+    return _mean_bounds(points.withColumn("bounds", _point_bounds(points, key, columns, depth)))
+
+
+def contenders(
+    points: DataFrame, key: str, columns: Sequence[str], n_labelings: int, depths: Sequence[int]
+) -> list[int]:
+    """The numbers of the labelings of stored points that bounds cannot rule out as having the best silhouette.
+
+    Each further depth is spent only on the labelings that are left, and first on the points whose bounds are wider
+    than the average. The other points are refined only if that does not decide.
+    """
+    left, width = list(range(n_labelings)), F.expr("array_max(zip_with(bounds.high, bounds.low, (h, l) -> h - l))")
+    tasks = points.rdd.getNumPartitions()
+    for depth in depths:
+        finer = _point_bounds(points, key, columns, depth)
+        if "bounds" in points.columns:
+            points = points.withColumn("wide", width >= points.agg(F.avg(width)).first()[0])
+            turns = [F.col("wide"), ~F.col("wide")]
+        else:
+            turns = [F.lit(True)]
+        for turn in turns:
+            refined = points.where(turn).withColumn("bounds", finer)
+            points = materialize(refined.unionByName(points.where(~turn), allowMissingColumns=True).repartition(tasks))
+            bounds = _mean_bounds(points)
+            assured = max(low for low, _ in bounds) - _ROUNDING
+            tied = [position for position, (_, high) in enumerate(bounds) if high >= assured]
+            if len(tied) == 1:
+                return [left[tied[0]]]
+        left, points = [left[position] for position in tied], _with_labelings(points, tied)
+    return left
+
+
+def _with_labelings(points: DataFrame, positions: Sequence[int]) -> DataFrame:
+    def chosen(name: str) -> Column:
+        return F.array(*(F.col(name)[position] for position in positions))
+
+    bounds = F.struct(chosen("bounds.low").alias("low"), chosen("bounds.high").alias("high"))
+    return points.withColumns({"labels": chosen("labels"), "bounds": bounds})
+
+
+def _mean_bounds(points: DataFrame) -> list[tuple[float, float]]:
+    ends = points.select("bounds.*").select(F.posexplode(F.arrays_zip("low", "high")).alias("labeling", "ends"))
+    means = ends.groupBy("labeling").agg(F.avg("ends.low"), F.avg("ends.high"))
+    return [(low, high) for _, low, high in sorted(means.collect())]
+
+
+def _point_bounds(points: DataFrame, key: str, columns: Sequence[str], depth: int) -> Column:
+    """The lists ``low`` and ``high``, between which a point's silhouette lies in each labeling.
 
     The partners are summarized by the mean and the spread of those with equal labels in each of
     ``2 ** depth`` cells. By Jensen's inequality, a point's mean distance to such a group lies between
@@ -93,18 +143,16 @@ def silhouette_bounds(points: DataFrame, key: str, columns: Sequence[str], depth
     summary, clusters = groups.toArrow(), _clusters(groups)
     partners, variances = list(Patch.cut(summary, columns, clusters)), summary["variance"].to_numpy()
 
-    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near, far = _sums_to(batch, partners, columns, clusters, variances)
-            own_near, other_near = clusters.mean_distances(label_matrix(batch), near)
-            own_far, other_far = clusters.mean_distances(label_matrix(batch), far)
-            low, high = _scores(own_far, other_near).sum(axis=0), _scores(own_near, other_far).sum(axis=0)
-            yield pa.record_batch({"labeling": np.arange(len(low)), "low": low, "high": high})
+    @F.arrow_udf("low array<double>, high array<double>")
+    def bound(scored: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(scored)
+        near, far = _sums_to(batch, partners, columns, clusters, variances)
+        own_near, other_near = clusters.mean_distances(label_matrix(batch), near)
+        own_far, other_far = clusters.mean_distances(label_matrix(batch), far)
+        ends = _scores(own_far, other_near), _scores(own_near, other_far)
+        return pa.StructArray.from_arrays([_row_lists(end) for end in ends], ["low", "high"])
 
-    scored = points.select(*columns, "labels", F.lit(1.0).alias("weight"))
-    totals = scored.mapInArrow(bound, "labeling long, low double, high double").groupBy("labeling").sum("low", "high")
-    count = pc.sum(summary["weight"]).as_py()
-    return [(low / count, high / count) for _, low, high in sorted(totals.collect())]
+    return bound(F.struct(*columns, "labels", F.lit(1.0).alias("weight")))
 
 
 def sampled_silhouettes(
@@ -185,6 +233,10 @@ def _sums_to(
     return sums
 
 
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _score_schema(key: str) -> str:
     return f"`{key}` bigint, labeling bigint, label bigint, weight double, own_distance double, other_distance double"
 
