@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.functions.draws import uniform
-from priceband.llm.rows import content_key, unused_name, with_copy_numbers, with_results, word_count
+from priceband.llm.rows import content_key, unused_name, with_numbered_results, word_count
 from priceband.llm.tables import scratch_tables, stored
 from priceband.operators.joins import Lookup
 from priceband.operators.ranks import with_total_before
@@ -66,7 +66,7 @@ def _sample(
     docs: DataFrame, mix: Mix, id_col: str, text_col: str, source_col: str, copies: str, figures: Sequence[str]
 ) -> DataFrame:
     key = content_key(id_col, text_col, source_col)
-    key_name, copy, draw = (unused_name(docs, name) for name in ("key", "copy", "draw"))
+    copy, draw = unused_name(docs, "copy"), unused_name(docs, "draw")
     measured = docs.select(key, F.col(source_col).cast("string"), word_count(text_col)).toDF("key", "source", "size")
     with scratch_tables(docs.sparkSession, "mix") as store:
         entries = store(measured.groupBy("key", "source", "size").count())
@@ -76,10 +76,9 @@ def _sample(
         rate = F.zeroifnull(F.least(F.try_divide("target", "source_size"), F.sign("target") * mix.max_epochs))
         terms = F.struct(rate.alias("rate"), uniform(mix.seed, "mix", "source").alias("offset"), "rank")
         plan = stored(ranked.select("key", "count", *figures, terms.alias(draw)), "mix")
-    numbered = with_copy_numbers(docs.withColumn(key_name, key), key_name, copy, plan)
-    sampled = with_results(numbered, F.col(key_name), plan.drop("count"))
+    sampled = with_numbered_results(docs, key, plan, copy)
     rate, offset, first_rank = (F.col(draw)[term] for term in ("rate", "offset", "rank"))
-    return sampled.withColumn(copies, _crossings(rate, offset, first_rank + F.col(copy))).drop(key_name, copy, draw)
+    return sampled.withColumn(copies, _crossings(rate, offset, first_rank + F.col(copy))).drop(copy, draw)
 
 
 def _crossings(rate: Column, offset: Column, rank: Column) -> Column:

@@ -50,16 +50,25 @@ def with_results(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     return with_fields(joined, F.col(values)).drop(key_name, values)
 
 
-def with_copy_numbers(rows: DataFrame, key: str, name: str, counts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
-    """Number the rows that are equal in the column ``key`` from 0. ``counts`` has each ``key`` and its ``count``.
+def with_numbered_results(
+    rows: DataFrame, key: Column, results: DataFrame, number: str, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """``with_results``, and a column that numbers the rows of each key from 0. ``results`` has their ``count`` too.
 
-    Nothing tells such rows apart, so those of a hot key are first stored with their places in the input.
+    The rows of a hot key never meet in one task. Nothing tells them apart, so they are stored with their places in
+    the input and numbered in ranges, and their results, one row for each of a bounded number of keys, are broadcast.
     """
-    numbered = rows.withColumn(name, F.row_number().over(Window.partitionBy(key).orderBy(key)).cast("long") - 1)
-    hot = counts.where(F.col("count") > hot_rows).orderBy(F.desc("count")).select("key").take(MAX_HOT_KEYS)
-    if not hot:
-        return numbered
-    is_hot = F.col(key).isin([value for (value,) in hot])
-    placed = rows.where(is_hot).select(key, F.monotonically_increasing_id(), F.struct("*")).toDF("key", "place", "row")
-    in_ranges = with_total_before(materialize(placed), "number", F.lit(1), ["place"], within="key")
-    return numbered.where(~is_hot).union(in_ranges.select("row.*", in_ranges["number"]))
+    name = unused_name(rows, "key")
+    keyed, values = rows.withColumn(name, key), results.drop("count")
+    numbered = keyed.withColumn(number, F.row_number().over(Window.partitionBy(name).orderBy(name)).cast("long") - 1)
+    largest = results.where(F.col("count") > hot_rows).orderBy(F.desc("count")).select("key").take(MAX_HOT_KEYS)
+    if not largest:
+        return with_results(numbered, F.col(name), values).drop(name)
+
+    hot = [value for (value,) in largest]
+    is_hot = F.col(name).isin(hot)
+    placed = keyed.where(is_hot).select(name, F.monotonically_increasing_id(), F.struct("*"))
+    ranged = with_total_before(materialize(placed.toDF("key", "place", "row")), "n", F.lit(1), ["place"], within="key")
+    ranged = ranged.select("row.*", ranged["n"].alias(number))
+    repeated = with_results(ranged, F.col(name), F.broadcast(values.where(F.col("key").isin(hot))))
+    return with_results(numbered.where(~is_hot), F.col(name), values).union(repeated).drop(name)

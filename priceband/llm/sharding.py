@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from priceband.llm.rows import byte_count, content_key, unused_name, with_copy_numbers, with_results, word_count
+from priceband.llm.rows import byte_count, content_key, unused_name, with_numbered_results, word_count
 from priceband.llm.tables import Store, scratch_tables, stored
 from priceband.operators.arrays import to_matrix
 from priceband.operators.joins import Lookup
@@ -62,11 +62,9 @@ def assign_shards(
         placed = Lookup.of(_place_groups(groups, n_shards, lane_groups, store), ["group"])
         entries = placed.attach(entries.select("key", "group", "rows"), "key").drop("group")
         slots = stored(with_total_before(entries, "slot", "rows", ["key"], within="shard"), "shards")
-    key_name, copy = unused_name(docs, "key"), unused_name(docs, "copy")
-    counts = slots.selectExpr("key", "rows AS count")
-    numbered = with_copy_numbers(docs.withColumn(key_name, key), key_name, copy, counts)
-    placed_rows = with_results(numbered, F.col(key_name), slots.drop("rows"))
-    return placed_rows.withColumn("slot", F.col("slot") + F.col(copy)).drop(key_name, copy)
+    copy = unused_name(docs, "copy")
+    placed_rows = with_numbered_results(docs, key, slots.withColumnRenamed("rows", "count"), copy)
+    return placed_rows.withColumn("slot", F.col("slot") + F.col(copy)).drop(copy)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from priceband.llm.batches import ranges, segment_sums, split_words, text_slices, unpack
@@ -74,21 +74,18 @@ def drop_near_duplicates(
     """
     key = content_key(id_col, text_col)
     rank = F.struct(F.isnull(id_col).alias("last"), F.col(id_col).alias("id"), key.alias("key"))
-    copy = unused_name(docs, "copy")
+    name = unused_name(docs, "key")
     with scratch_tables(docs.sparkSession, "simhash") as store:
         rows = store(docs.select(rank, simhash(text_col, shingle_words)).toDF("id", "fingerprint"))
         groups = group_fingerprints(rows, max_distance).groupBy("id", "component_id").count()
         surplus = groups.where("id != component_id OR count > 1")
-        surplus = stored(surplus.selectExpr("id.key", f"int(id != component_id) AS {copy}"), "near-duplicates")
-
-    # Only rows that are repeated have to be numbered, so the others need not be sorted.
-    singles = with_results(docs, key, surplus).where(F.isnull(copy))
-    repeated = surplus.where(F.col(copy) == 0)
-    if repeated.isEmpty():
-        return singles.drop(copy)
-    chosen = with_results(docs, key, repeated).dropna(subset=copy)
-    numbered = chosen.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
-    return singles.union(numbered.where(F.col(copy) == 1)).drop(copy)
+        surplus = stored(surplus.selectExpr(f"id.key AS {name}", "id = component_id AS one_stays"), "near-duplicates")
+
+    keyed = docs.withColumn(name, key)
+    if not surplus.where("one_stays").isEmpty():
+        # Each task reduces a repeated row to one before the shuffle.
+        keyed = keyed.dropDuplicates([name])
+    return keyed.join(surplus.where("NOT one_stays"), name, "anti").drop(name)
 
 
 def group_fingerprints(

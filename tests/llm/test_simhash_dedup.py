@@ -55,6 +55,15 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert expected[9005,] == 2 and expected[9006,] == expected[None,] == 1
 
 
+def test_a_row_that_is_a_third_of_the_table_stays_once_with_all_its_columns(spark):
+    distinct = [(i, prose(i, 30)) for i in range(200)]
+    docs = documents(spark, distinct + [distinct[7]] * 100).selectExpr("*", "map(1, doc_id) AS key").repartition(5)
+    with session_settings(spark, AS_IF_LARGE):
+        kept = drop_near_duplicates(docs)
+        assert kept.columns == docs.columns
+        assert sorted((row.key[1], row.text) for row in kept.collect()) == distinct
+
+
 @pytest.mark.parametrize("max_distance, segment_bits, cell_size", [(3, 2, 12), (5, 8, 40)])
 def test_crowded_cells_and_chains_lose_no_link(spark, max_distance, segment_bits, cell_size):
     draw, values = random.Random(0), []
