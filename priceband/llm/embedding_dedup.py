@@ -6,11 +6,15 @@ of this sequence are joined by joining their parts, unless their bounding boxes
 
 The upper levels of that recursion are Spark joins of boxes, down to blocks of vectors. Tasks carry it on within
 each remaining pair of blocks. No link is missed; how much is skipped depends on the spread along the leading axes.
+
+A task holds a band of consecutive blocks while their partners stream past, so a block is sent once to each band
+that it is close to, however many blocks it meets there.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +31,9 @@ from priceband.operators.ranks import with_total_before
 _FAN_OUT = 16
 _LEAF_SIZE = 256
 
+# The most vector components in a band of several blocks.
+_BAND_COMPONENTS = 8 << 20
+
 # Far more than rounding can change a distance or cosine of unit vectors.
 _SLACK = 1e-9
 
@@ -136,7 +143,7 @@ def _box(low: str, high: str, n_axes: int) -> list:
 def _blocks(sequence: DataFrame, block_size: int, n_axes: int) -> DataFrame:
     members = F.sort_array(F.collect_list(F.struct("node", "copies", "point", "vector"))).alias("members")
     blocks = sequence.groupBy(F.expr(f"node div {block_size}").alias("block"))
-    return blocks.agg(members, *_box("point", "point", n_axes))
+    return blocks.agg(members, F.sum(F.size("vector")).alias("components"), *_box("point", "point", n_axes))
 
 
 def close_blocks(boxes: DataFrame, n_axes: int, epsilon: float) -> DataFrame:
@@ -164,23 +171,36 @@ def _join_blocks(blocks: DataFrame, n_axes: int, min_cosine: float, epsilon: flo
     # Alternating the sides gives every block the same share of the work, wherever it stands in the sequence.
     swap = "(left + right) % 2 = 0"
     pairs = pairs.selectExpr(f"if({swap}, right, left) AS left", f"if({swap}, left, right) AS right")
-    for side in ("left", "right"):
-        members = blocks.select("block", "members").toDF(side, f"{side}_members").hint("merge")
-        pairs = pairs.repartition(shuffle_partitions(blocks.sparkSession), side).join(members, side)
+    n_blocks, largest = blocks.agg(F.count("*"), F.max("components")).first()
+    n_partitions = shuffle_partitions(blocks.sparkSession)
+    width = max(min(n_blocks // n_partitions, _BAND_COMPONENTS // (largest or 1)), 1)
+
+    members = blocks.select("block", "members")
+    visits = pairs.selectExpr("left AS block", f"int(right div {width}) AS band", "right")
+    visits = visits.repartition(n_partitions, "block").groupBy("block", "band")
+    visits = visits.agg(F.collect_list("right").alias("hosts")).join(members.hint("merge"), "block")
+    residents = members.withColumn("band", F.expr(f"int(block div {width})"))
+    bands = residents.unionByName(visits, allowMissingColumns=True)
+    bands = bands.repartitionById(max(math.ceil(n_blocks / width), 1), "band")
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = {}
         for batch in batches:
-            for one, other in zip(batch["left_members"], batch["right_members"]):
-                left, right = _Interval.by_length(one.values), _Interval.by_length(other.values)
-                for length in left.keys() & right.keys():
-                    yield _summarize_links(left[length], right[length], min_cosine, epsilon)
+            for block, vectors, hosts in zip(batch["block"].to_pylist(), batch["members"], batch["hosts"].to_pylist()):
+                own = _Interval.by_length(vectors.values)
+                if hosts is None:
+                    held[block] = own
+                for host in map(held.get, hosts or ()):
+                    for length in own.keys() & host.keys():
+                        yield _summarize_links(own[length], host[length], min_cosine, epsilon)
 
-    return pairs.select("left_members", "right_members").mapInArrow(join, "node long, other long, partners long")
+    residents_first = bands.sortWithinPartitions(F.isnotnull("hosts"))
+    return residents_first.mapInArrow(join, "node long, other long, partners long")
 
 
 @dataclass(frozen=True)
 class _Interval:
-    """Vectors of one length in grid order."""
+    """Vectors of one length in grid order. ``units`` are their directions in single precision."""
 
     nodes: np.ndarray
     copies: np.ndarray
@@ -193,32 +213,46 @@ class _Interval:
         nodes, copies, points, vectors = members.flatten()
         columns = nodes.to_numpy(), copies.to_numpy(), points.flatten().to_numpy().reshape(len(nodes), -1)
         return {
-            matrix.shape[1]: cls(*(column[positions] for column in columns), matrix, _unit(matrix))
+            matrix.shape[1]: cls(*(column[positions] for column in columns), matrix, _unit(matrix).astype(np.float32))
             for positions, matrix in _by_length(vectors)
         }
 
-    def halves(self) -> list["_Interval"]:
+    @cached_property
+    def box(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.points.min(axis=0), self.points.max(axis=0)
+
+    @cached_property
+    def halves(self) -> tuple["_Interval", "_Interval"]:
         middle = len(self.nodes) // 2
-        halves = slice(middle), slice(middle, None)
-        return [_Interval(*(column[half] for column in vars(self).values())) for half in halves]
+        return self.part(slice(middle)), self.part(slice(middle, None))
+
+    def part(self, rows: slice | np.ndarray) -> "_Interval":
+        return _Interval(self.nodes[rows], self.copies[rows], self.points[rows], self.vectors[rows], self.units[rows])
+
+    def distance(self, other: "_Interval") -> float:
+        """Between the two bounding boxes."""
+        (low, high), (other_low, other_high) = self.box, other.box
+        return math.hypot(*np.maximum(np.maximum(low - other_high, other_low - high), 0).tolist())
 
 
 def _links(left: _Interval, right: _Interval, min_cosine: float, epsilon: float) -> Iterator[tuple[np.ndarray, ...]]:
     """Nodes of ``left``, nodes of ``right``, and a matrix that marks the links from the one to a later other."""
-    gaps = np.maximum(left.points.min(0) - right.points.max(0), right.points.min(0) - left.points.max(0))
-    if left.nodes[0] >= right.nodes[-1] or np.linalg.norm(gaps.clip(0)) > epsilon:
+    if left.nodes[0] >= right.nodes[-1] or left.distance(right) > epsilon:
         return
     if max(len(left.nodes), len(right.nodes)) > _LEAF_SIZE:
         halve_left = len(left.nodes) >= len(right.nodes)
-        for half in (left if halve_left else right).halves():
+        for half in (left if halve_left else right).halves:
             yield from _links(*((half, right) if halve_left else (left, half)), min_cosine, epsilon)
         return
 
-    cosines = left.units @ right.units.T
-    linked = cosines >= min_cosine - _SLACK
-    if not linked.any():
+    # Single precision only screens, with twice the margin by which its rounding can change a cosine.
+    least = min_cosine - (left.units.shape[1] + 3) * float(np.finfo(np.float32).eps)
+    rough = left.units @ right.units.T
+    if rough.max() < least:
         return
-    linked &= left.nodes[:, None] < right.nodes
+    left, right = left.part(rough.max(axis=1) >= least), right.part(rough.max(axis=0) >= least)
+    cosines = _unit(left.vectors) @ _unit(right.vectors).T
+    linked = (cosines >= min_cosine - _SLACK) & (left.nodes[:, None] < right.nodes)
     # Close calls are settled pair by pair, so that the answer does not depend on the shape of the product.
     for one, other in np.argwhere(linked & (cosines < min_cosine + _SLACK)):
         x, y = left.vectors[one], right.vectors[other]

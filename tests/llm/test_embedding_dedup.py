@@ -41,6 +41,19 @@ def test_odd_vectors_and_a_cosine_right_at_the_threshold(spark):
     assert bag(embedding_groups(literal_table(spark, rows, SCHEMA), min_cosine=0.6)) == Counter(expected)
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_are_judged_in_double(spark):
+    axes = np.linalg.qr(np.random.default_rng(0).normal(size=(200, 200))).Q
+    rows, expected = [], Counter()
+    for first in range(0, 200, 2):
+        is_linked = first % 4 == 0
+        angle = np.arccos(0.95 + (1e-11 if is_linked else -1e-11))
+        turned = np.cos(angle) * axes[first] + np.sin(angle) * axes[first + 1]
+        rows += [(first, axes[first].tolist()), (first + 1, turned.tolist())]
+        expected.update([(first, int(is_linked)), (first + 1, int(is_linked))])
+    groups = embedding_groups(literal_table(spark, rows, SCHEMA), block_size=7)
+    assert bag(groups, "vec_id", "n_links") == expected
+
+
 def test_distant_blocks_are_skipped(spark):
     boxes = spark.range(300).selectExpr("id AS block", "array(id * 1D) AS low", "array(id + 0.9D) AS high")
     neighbours = [(block, other) for block in range(300) for other in (block, block + 1) if other < 300]
