@@ -16,7 +16,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.python.unix.domain.socket.enabled": "true",
             "spark.log.level": "ERROR",
         }
     )
