@@ -115,7 +115,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *map(count, ("assign", "access", "hex")),
         F.sha2(listed(F.filter("secrets", lambda s: ~s["linked"])), 256).alias("base_sha256"),
