@@ -104,6 +104,14 @@ def test_a_near_tie_has_the_exact_winner(spark):
     assert by_scores.silhouette == pytest.approx(max(exact))
 
 
+def test_a_tie_is_not_bounded_on_more_cells_than_pay_off(spark, planted, monkeypatch):
+    depths = []
+    monkeypatch.setattr(segments, "silhouette_bounds", lambda *args: depths.append(args[3]) or silhouette_bounds(*args))
+    twins = [Clustering(planted[0][[0, -1]], planted[0][[0, -1]], 0.0) for _ in range(2)]
+    winner = segments.best_separated(as_points(spark, planted[0]), twins)
+    assert winner.centres is twins[0].centres and depths == [9]
+
+
 def test_planted_clusters_are_recovered(spark, planted):
     values, labels = planted
     points = as_points(spark, values)
