@@ -1,9 +1,11 @@
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from priceband.operators.clustering import segments
+from priceband.operators.clustering.distances import Clusters, Patch
 from priceband.operators.clustering.kmeans import Clustering, best_clusterings
 from priceband.operators.clustering.segments import AXES, SegmentSettings, assign_clusters, fit_segments
 from priceband.operators.clustering.silhouette import (
@@ -60,6 +62,18 @@ def test_silhouettes_equal_brute_force_for_any_tiling(spark, block_points):
         np.testing.assert_allclose(columns, brute_force.silhouettes(values, labels), atol=1e-12)
 
 
+def test_patches_of_any_size_share_one_workspace():
+    values = np.random.default_rng(0).normal(size=(500, 2)).round(1) * np.repeat([[1e-3], [1e3]], 250, axis=0)
+    points = pa.table({"x": values[:, 0], "y": values[:, 1], "weight": np.ones(500), "labels": [[0]] * 500})
+    clusters, workspace = Clusters([np.array([0])], np.array([500.0])), Patch.workspace()
+    patches = [patch for part in (points, points[240:257]) for patch in Patch.cut(part, ["x", "y"], clusters)]
+    for one in patches:
+        for other in patches:
+            squares = one.squared_distances(other, workspace)
+            assert np.shares_memory(squares, workspace)
+            np.testing.assert_allclose(squares, brute_force.squared_distances(one.values, other.values), rtol=1e-10)
+
+
 def test_bounds_hold_the_exact_mean_and_narrow_with_depth(spark, planted):
     values, labels = planted
     labelings = [labels, labels // 2, np.arange(len(labels)) % 3]
