@@ -12,8 +12,9 @@ from priceband.llm.language_id import LanguageModel
 from priceband.llm.mixing import mix_sources
 from priceband.llm.sharding import assign_shards
 from priceband.llm.simhash_dedup import drop_near_duplicates
-from priceband.llm.tables import releasing_shuffles, scratch_tables, stored
+from priceband.llm.tables import scratch_tables, stored
 from priceband.sources.tables import read_table
+from priceband.storage import releasing_shuffles
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

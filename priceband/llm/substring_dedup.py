@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from priceband.llm.batches import group_starts, pack, ranges, segment_sums, split_words, text_slices, unpack
 from priceband.llm.rows import content_key, unused_name, with_fields, with_results
-from priceband.llm.tables import Store, releasing_shuffles, scratch_tables, shuffle_partitions, stored
+from priceband.llm.tables import Store, scratch_tables, shuffle_partitions, stored
 from priceband.operators.joins import Lookup
+from priceband.storage import releasing_shuffles
 
 # Bytes of text that a task hashes at once (a chunk), and whose seed windows it compares at once (a bucket).
 _CHUNK_BYTES = 6 << 20

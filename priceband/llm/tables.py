@@ -10,8 +10,6 @@ from priceband.storage import new_folder, scratch_folder
 
 type Store = Callable[[DataFrame], DataFrame]
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once. Spark knows the size of the stored table, and broadcasts it only if it is small."""
@@ -26,17 +24,6 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Store]:
         yield lambda df: _through_parquet(df, f"{folder}/{next(numbers)}")
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark frees a query's shuffle files when it ends rather than at some later time."""
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

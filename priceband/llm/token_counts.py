@@ -22,10 +22,10 @@ from pyspark.sql import functions as F
 
 from priceband.llm.batches import segment_sums, split_words, text_slices
 from priceband.llm.rows import byte_count
-from priceband.llm.tables import releasing_shuffles, scratch_tables, stored
+from priceband.llm.tables import scratch_tables, stored
 from priceband.operators.joins import Lookup
 from priceband.sources.tables import literal_table
-from priceband.storage import exists
+from priceband.storage import exists, releasing_shuffles
 
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 _CACHE_SCHEMA = "digest binary, n_tokens long, tokenizer string"

@@ -21,10 +21,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from priceband.llm.rows import content_key
-from priceband.llm.tables import Store, releasing_shuffles, scratch_tables, stored
+from priceband.llm.tables import Store, scratch_tables, stored
 from priceband.llm.warc_format import digest_label, format_record, format_response, parse_payload, parse_records, pieces
 from priceband.operators.joins import Lookup
-from priceband.storage import glob, rename
+from priceband.storage import glob, releasing_shuffles, rename
 
 # The profile that the standard defines for a revisit of an unchanged payload.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -15,7 +15,7 @@ from priceband.plans import outliers, outliers_sql
 from priceband.schema import HISTORY_COLUMNS, PRICES
 from priceband.storage import shared_folder
 from tests import brute_force
-from tests.support import assert_same_rows, indexed, priced_history, read_arrow, run_sql
+from tests.support import assert_same_rows, indexed, priced_history, read_arrow, run_sql, shuffle_sizes
 
 # Points on a coarse grid, so that equal points and equal distances are common.
 grid_points = st.lists(st.tuples(st.integers(0, 6), st.integers(-40, 40)), min_size=2, max_size=300).map(
@@ -90,6 +90,15 @@ def test_what_is_stored_for_a_row_is_smaller_than_its_neighbour_list(spark):
     np.testing.assert_allclose(indexed(factors)["lof"], brute_force.local_outlier_factor(points, k)[1], rtol=1e-12)
 
 
+def test_the_neighbour_search_frees_its_shuffles_and_scratch_tables(spark):
+    points = np.random.default_rng(0).normal(size=(5000, 2))
+    with shuffle_sizes(spark) as left_behind:
+        factors = local_outlier_factor(as_rows(spark, points), ["x", "y"], cell_rows=1500)
+    assert sum(left_behind) < points.nbytes
+    assert not list(Path(shared_folder(spark)).glob("density-*"))
+    assert factors.where("is_outlier").count() == 50
+
+
 @pytest.mark.filterwarnings("ignore:overflow encountered")
 def test_a_price_so_large_that_distances_overflow_is_flagged(spark):
     rows = as_rows(spark, [(1e300, -1e300), *np.random.default_rng(0).normal(size=(300, 2))])
