@@ -148,12 +148,15 @@ def test_overlapping_trees_stay_within_five_percent_of_sequential_boosting(spark
 
     # The sequential run would take 700 passes, so its counting is done here, on the rows as one block.
     def advance_here(passes, blocks, recent, growing):
-        bins, draws, residuals = pickle.loads(block_of(blocks))
+        bins, bundles, draws, residuals, totals = pickle.loads(block_of(blocks))
         router = Router(passes.binning.sizes, bins, (tree.splits for tree in [*recent, *growing]))
         left = residuals[0] - sum(tree.leaves[router.nodes(tree.splits)] for tree in recent)
         (tree,) = growing
         request = tree.request(params, len(bins))
-        counts = histograms.count(request, passes.binning.sizes, bins, draws, left, router.nodes(tree.splits))
+        sample = histograms.Sample.of(left, totals[0], request.rare_is_above)
+        counts, words = histograms.no_counts(request, passes.binning.sizes), histograms.as_words(bins, bundles)
+        histograms.count(request, passes.binning.sizes, words, draws, sample, router, counts)
+        counts = histograms.merge(request, [histograms.compact(request, counts)])
         return [histograms.decide(tree, params, passes.binning, request, counts)]
 
     def passes_here(*settings):
